@@ -221,14 +221,19 @@ def _nan_null(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 
 
-CLEAN_CYCLES_CTE = (
-    "nn AS (SELECT unit_id, cycle, recorded_at, "
-    + ", ".join(_nan_null(c) for c in SETTING_COLUMNS + SENSOR_COLUMNS)
-    + " FROM engine_cycles WHERE unit_id >= 0 AND cycle >= 1),"
-    " clean AS (SELECT * FROM nn QUALIFY row_number() OVER (PARTITION BY unit_id, cycle ORDER BY recorded_at DESC, "
-    + ", ".join(f"{c} DESC NULLS LAST" for c in SETTING_COLUMNS + SENSOR_COLUMNS)
-    + ") = 1)"
-)
+def clean_cte(table: str, extra_join: str = "", extra_cols: str = "") -> str:
+    """CTEs ``nn`` and ``clean``: valid keys, NaN as null, latest arrival (then greatest values) per key."""
+    return (
+        "nn AS (SELECT unit_id, cycle, recorded_at, "
+        + ", ".join(_nan_null(c) for c in SETTING_COLUMNS + SENSOR_COLUMNS)
+        + f"{extra_cols} FROM {table} {extra_join} WHERE unit_id >= 0 AND cycle >= 1),"
+        " clean AS (SELECT * FROM nn QUALIFY row_number() OVER (PARTITION BY unit_id, cycle ORDER BY recorded_at DESC, "
+        + ", ".join(f"{c} DESC NULLS LAST" for c in SETTING_COLUMNS + SENSOR_COLUMNS)
+        + ") = 1)"
+    )
+
+
+CLEAN_CYCLES_CTE = clean_cte("engine_cycles")
 
 CLEAN_CYCLES_SQL = f"WITH {CLEAN_CYCLES_CTE} SELECT * FROM clean"
 
