@@ -66,6 +66,8 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], y: str = "y", score: str =
     parallel prefix sum, so a group with many distinct scores is still
     spread over many tasks.  AUC = Σ_v neg_v·(P_above_v + pos_v/2) / (P·N).
     """
+    if not group_cols:
+        return roc_auc(df.withColumn("_all", F.lit(0)), ["_all"], y, score).drop("_all")
     per_score = df.groupBy(*group_cols, score).agg(
         F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) != 1).alias("_neg")
     )
