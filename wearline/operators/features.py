@@ -45,6 +45,10 @@ def feature_columns(cfg: FeatureConfig, include=("rolling", "lag", "slope")) ->
     return cols
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def _with_feature_columns(staged: DataFrame, cfg: FeatureConfig, unit: str, include) -> DataFrame:
     """Add the wide feature columns to chunked rows (see ``positioned``).
 
@@ -55,85 +59,103 @@ def _with_feature_columns(staged: DataFrame, cfg: FeatureConfig, unit: str, incl
        (values are centred on it so the sums stay small);
     2. running count, sum, sum of squares and index-weighted sum of the
        centred values (frames from the partition start are incremental);
-    3. a frame of n rows is the running value minus the one ``n`` rows earlier.
+    3. a frame of n rows is the running value minus the one ``n`` rows
+       earlier, read from one lagged struct per offset.
 
     Mean, sample variance and the least-squares slope against the row index
     follow from those sums in closed form.  Chunks hold a bounded number of
-    rows, which keeps the sums well inside double precision.
+    rows, which keeps the sums well inside double precision.  The columns
+    are written as SQL expressions so the whole projection is built in a
+    few calls instead of one gateway call per sub-expression.
     """
-    w = o.chunk_window(unit)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    over = f"PARTITION BY {_q(unit)}, {o.CHUNK} ORDER BY {o.POS}"
+    whole = f"({over} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    upto = f"({over} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     sensors = list(cfg.sensors)
     need_sums = "rolling" in include or "slope" in include
-    base = staged.columns
+    base = [_q(c) for c in staged.columns]
 
-    step1 = {"_i": F.row_number().over(w).cast("double")}
+    step1 = [f"CAST(row_number() OVER ({over}) AS DOUBLE) AS _i"]
     if need_sums:
-        step1.update({f"_c_{s}": F.coalesce(F.avg(s).over(whole), F.lit(0.0)) for s in sensors})
-    df = staged.select("*", *[e.alias(k) for k, e in step1.items()])
+        step1 += [f"coalesce(avg({_q(x)}) OVER {whole}, 0.0) AS `_c_{x}`" for x in sensors]
+    df = staged.selectExpr("*", *step1)
 
-    step2 = {}
+    sums: list[str] = []
+    step2: list[str] = []
     if need_sums:
-        for s in sensors:
-            y = F.col(s).cast("double") - F.col(f"_c_{s}")
-            step2[f"_n_{s}"] = F.count(s).over(upto).cast("double")
-            step2[f"_s1_{s}"] = F.coalesce(F.sum(y).over(upto), F.lit(0.0))
+        for x in sensors:
+            y = f"(CAST({_q(x)} AS DOUBLE) - `_c_{x}`)"
+            step2.append(f"CAST(count({_q(x)}) OVER {upto} AS DOUBLE) AS `_n_{x}`")
+            step2.append(f"coalesce(sum({y}) OVER {upto}, 0.0) AS `_s1_{x}`")
+            sums += [f"_n_{x}", f"_s1_{x}"]
             if "rolling" in include:
-                step2[f"_s2_{s}"] = F.coalesce(F.sum(y * y).over(upto), F.lit(0.0))
+                step2.append(f"coalesce(sum({y} * {y}) OVER {upto}, 0.0) AS `_s2_{x}`")
+                sums.append(f"_s2_{x}")
             if "slope" in include:
-                step2[f"_sxy_{s}"] = F.coalesce(F.sum(F.col("_i") * y).over(upto), F.lit(0.0))
+                step2.append(f"coalesce(sum(_i * {y}) OVER {upto}, 0.0) AS `_sxy_{x}`")
+                sums.append(f"_sxy_{x}")
     if step2:
-        df = df.select("*", *[e.alias(k) for k, e in step2.items()])
+        df = df.selectExpr("*", *step2)
 
-    # One lag per offset over a struct of every running sum (and one per lag
-    # step over the raw values): a handful of window functions instead of one
-    # per sensor, sum and offset.
-    sums = list(step2)
     offsets = sorted({*cfg.rolling_windows, cfg.slope_window}) if need_sums else []
-    packed = F.struct(*[F.col(c) for c in sums]) if sums else None
-    values = F.struct(*[F.col(c) for c in sensors])
-    lagged = {f"_lag{n}": F.lag(packed, n).over(w) for n in offsets}
+    lagged = []
+    if sums:
+        packed = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in sums) + ")"
+        lagged += [f"lag({packed}, {n}) OVER ({over}) AS _lag{n}" for n in offsets]
     if "lag" in include:
-        lagged.update({f"_vlag{k}": F.lag(values, k).over(w) for k in cfg.lag_steps})
-    df = df.select("*", *[e.alias(k) for k, e in lagged.items()])
+        values = "named_struct(" + ", ".join(f"'{x}', {_q(x)}" for x in sensors) + ")"
+        lagged += [f"lag({values}, {k}) OVER ({over}) AS _vlag{k}" for k in cfg.lag_steps]
+    if lagged:
+        df = df.selectExpr("*", *lagged)
 
-    def delta(name: str, n: int) -> Column:
-        return F.col(name) - F.coalesce(F.col(f"_lag{n}")[name], F.lit(0.0))
+    def delta(name: str, n: int) -> str:
+        return f"(`{name}` - coalesce(_lag{n}.`{name}`, 0.0))"
+
+    # Frame sums as plain columns first: the feature formulas below then
+    # reference columns, which keeps the generated code small.
+    frames: list[str] = []
+    if "rolling" in include:
+        for x in sensors:
+            for n in cfg.rolling_windows:
+                frames += [f"{delta(f'_n_{x}', n)} AS `_k_{x}_{n}`", f"{delta(f'_s1_{x}', n)} AS `_d1_{x}_{n}`",
+                           f"{delta(f'_s2_{x}', n)} AS `_d2_{x}_{n}`"]
+    if "slope" in include:
+        n = cfg.slope_window
+        for x in sensors:
+            frames += [f"{delta(f'_n_{x}', n)} AS `_sk_{x}`", f"{delta(f'_s1_{x}', n)} AS `_sy_{x}`",
+                       f"{delta(f'_sxy_{x}', n)} AS `_sxy20_{x}`"]
+    if frames:
+        df = df.selectExpr("*", *frames)
 
-    out: dict[str, Column] = {}
+    out: list[str] = []
     if "rolling" in include:
-        for s in sensors:
+        for x in sensors:
             for n in cfg.rolling_windows:
-                k = delta(f"_n_{s}", n)
-                s1 = delta(f"_s1_{s}", n)
-                s2 = delta(f"_s2_{s}", n)
-                mean = F.when(k > 0, F.col(f"_c_{s}") + s1 / k)
-                var = (s2 - s1 * s1 / k) / (k - 1)
-                # Variance below the rounding noise of the running sums is 0:
-                # a window of equal values gets exactly 0, not sqrt(noise).
-                noise = F.lit(NOISE) * (F.abs(F.col(f"_s2_{s}")) + F.abs(F.col(f"_s2_{s}") - s2) + s1 * s1 / k) / (k - 1)
-                var = F.when(var > noise, var).otherwise(F.lit(0.0))
-                out[f"{s}_roll_mean_{n}"] = mean
-                out[f"{s}_roll_std_{n}"] = F.when(k > 1, F.sqrt(var)).otherwise(F.lit(0.0))
+                k, s1, s2 = f"`_k_{x}_{n}`", f"`_d1_{x}_{n}`", f"`_d2_{x}_{n}`"
+                # denominators are floored at 1: rows with fewer values are
+                # answered by the CASE, and no division can fail under ANSI mode
+                k1, km1 = f"greatest({k}, 1.0)", f"greatest({k} - 1.0, 1.0)"
+                var = f"(({s2} - {s1} * {s1} / {k1}) / {km1})"
+                # variance below the rounding noise of the running sums is 0,
+                # so a window of equal values gets exactly 0, not sqrt(noise)
+                noise = f"({NOISE!r} * (abs(`_s2_{x}`) + abs(`_s2_{x}` - {s2}) + {s1} * {s1} / {k1}) / {km1})"
+                out.append(f"CASE WHEN {k} > 0 THEN `_c_{x}` + {s1} / {k1} END AS `{x}_roll_mean_{n}`")
+                out.append(f"CASE WHEN {k} > 1 AND {var} > {noise} THEN sqrt({var}) ELSE 0.0 END AS `{x}_roll_std_{n}`")
     if "lag" in include:
-        for s in sensors:
-            for k in cfg.lag_steps:
-                out[f"{s}_lag_{k}"] = F.coalesce(F.col(f"_vlag{k}")[s], F.col(s))
+        out += [f"coalesce(_vlag{k}.{_q(x)}, {_q(x)}) AS `{x}_lag_{k}`" for x in sensors for k in cfg.lag_steps]
     if "slope" in include:
         n = cfg.slope_window
-        rows = F.least(F.col("_i"), F.lit(float(n)))
-        start = F.col("_i") - rows + 1.0
-        sx = rows * (rows - 1.0) / 2.0
-        sxx = (rows - 1.0) * rows * (2.0 * rows - 1.0) / 6.0
-        den = rows * sxx - sx * sx
-        for s in sensors:
-            cnt = delta(f"_n_{s}", n)
-            s1 = delta(f"_s1_{s}", n)
-            sxy = delta(f"_sxy_{s}", n) - start * s1
-            complete = (cnt == rows) & (rows > 1.0)
-            out[f"{s}_slope_{n}"] = F.when(complete, (rows * sxy - sx * s1) / den).otherwise(F.lit(0.0))
-    return df.select(*base, *[e.alias(k) for k, e in out.items()])
+        rows = f"least(_i, {float(n)})"
+        start = f"(_i - {rows} + 1.0)"
+        sx = f"({rows} * ({rows} - 1.0) / 2.0)"
+        sxx = f"(({rows} - 1.0) * {rows} * (2.0 * {rows} - 1.0) / 6.0)"
+        den = f"({rows} * {sxx} - {sx} * {sx})"
+        for x in sensors:
+            cnt, s1 = f"`_sk_{x}`", f"`_sy_{x}`"
+            sxy = f"(`_sxy20_{x}` - {start} * {s1})"
+            out.append(f"CASE WHEN {cnt} = {rows} AND {rows} > 1.0 THEN ({rows} * {sxy} - {sx} * {s1}) / greatest({den}, 1.0) ELSE 0.0 END"
+                       f" AS `{x}_slope_{n}`")
+    return df.selectExpr(*base, *out)
 
 
 def positioned(
