@@ -55,7 +55,7 @@ def check_severity(name: str) -> str:
 
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, or 0 when the denominator is 0 (metric convention)."""
-    return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
+    return F.when(den == 0, F.lit(0.0)).otherwise(F.try_divide(num.cast("double"), den))
 
 
 def sigmoid(col: Column) -> Column:

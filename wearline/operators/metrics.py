@@ -77,7 +77,7 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], y: str = "y", score: str =
         F.sum(F.col("_neg") * (F.col("positives") - F.col("cum__pos") + F.col("_pos") / 2.0)).alias("_wins")
     )
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")))
+                 F.try_divide(F.col("_wins"), F.col("positives").cast("double") * F.col("negatives")))
     return pairs.select(*group_cols, F.col("positives").cast("long"), F.col("negatives").cast("long"), auc.alias("roc_auc"))
 
 
@@ -94,7 +94,7 @@ def regression_metrics(df: DataFrame, group_cols: Sequence[str], truth: str = "t
         F.min(truth).alias("_lo"),
         F.max(truth).alias("_hi"),
     )
-    r2 = F.when(F.col("_lo") != F.col("_hi"), F.lit(1.0) - F.col("_sse") / (F.col("n") * F.col("_var")))
+    r2 = F.when(F.col("_lo") != F.col("_hi"), F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("n") * F.col("_var")))
     return agg.select(*group_cols, "n", F.sqrt("_mse").alias("rmse"), "mae", r2.alias("r2"))
 
 

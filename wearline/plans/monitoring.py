@@ -135,7 +135,7 @@ def histogram_quantile(q: float, edges: Sequence[float], cum: F.Column, count: F
     lower = F.when(idx > 1, F.element_at(uppers, idx - 1)).otherwise(F.lit(0.0))
     inside = F.element_at(cum, idx) - below
     upper = F.element_at(uppers, idx)
-    interp = lower + (upper - lower) * (rank - below) / inside
+    interp = lower + F.try_divide((upper - lower) * (rank - below), inside)
     return F.when(idx == len(edges) + 1, F.lit(float(edges[-1]))).when(idx > 0, interp)
 
 
