@@ -63,3 +63,9 @@ def test_approx_latency_quantiles_rank_error(spark, odd):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fleet_risk_ranking_matches_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(mon.fleet_risk_ranking(spark, data_dir), mon.FLEET_RISK_RANKING_SQL, data_dir)

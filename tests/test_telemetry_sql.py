@@ -28,3 +28,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir, digits=6)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_latest_degradation_slopes(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(t.latest_degradation_slopes(spark, data_dir), t.LATEST_DEGRADATION_SLOPES_SQL, data_dir)

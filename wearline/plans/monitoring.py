@@ -284,3 +284,32 @@ CUMULATIVE_PREDICTION_TOTALS_SQL = (
     " FROM ll WHERE logged_ts IS NOT NULL GROUP BY ALL)"
     " SELECT day, n, n_fail, sum(n) OVER (ORDER BY day) AS total, sum(n_fail) OVER (ORDER BY day) AS total_fail FROM d"
 )
+
+
+def fleet_risk_ranking(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k units most at risk by their latest logged prediction (a top-k report for planners).
+
+    Latest = greatest logged time, then cycle; units rank by failure
+    probability (highest first), then remaining life (lowest first), then id.
+    One row per unit is kept before the top-k, so the ranking reads a
+    fleet-sized table, not the log.
+    """
+    lines = log_lines(spark, data_dir).filter(F.col("logged_ts").isNotNull())
+    latest = lines.groupBy("unit_id").agg(F.max(F.struct(
+        "logged_ts", "cycle", "failure_probability", "remaining_useful_life", "model_backend"
+    )).alias("r")).select("unit_id", "r.*")
+    order = [F.col("failure_probability").desc(), F.col("remaining_useful_life").asc_nulls_last(), F.col("unit_id").asc()]
+    top = latest.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
+        "rank", "unit_id", "cycle", "logged_ts", "failure_probability", "remaining_useful_life", "model_backend"
+    )
+
+
+FLEET_RISK_RANKING_SQL = (
+    f"WITH {LOG_LINES_CTE}, latest AS (SELECT * FROM ll WHERE logged_ts IS NOT NULL"
+    " QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY logged_ts DESC, cycle DESC, failure_probability DESC,"
+    " remaining_useful_life DESC, model_backend DESC) = 1)"
+    " SELECT row_number() OVER (ORDER BY failure_probability DESC, remaining_useful_life ASC NULLS LAST, unit_id) AS rank,"
+    " unit_id, cycle, logged_ts, failure_probability, remaining_useful_life, model_backend FROM latest"
+    " ORDER BY rank LIMIT 20"
+)

@@ -356,3 +356,23 @@ SPLIT_BY_UNIT_SQL = (
     " SELECT c.unit_id, c.cycle, CASE WHEN r.rk <= greatest(1, floor(r.n * 0.2)) THEN 'test' ELSE 'train' END AS side"
     " FROM clean c JOIN r USING (unit_id)"
 )
+
+
+def latest_degradation_slopes(spark: SparkSession, data_dir: str, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Per unit and monitored sensor, the degradation slope over the last 20 readings at its latest clean cycle.
+
+    A triage view for maintenance planning: the current trend of every
+    sensor of every unit, one row each.
+    """
+    wide = feat.add_features(engine_cycles(spark, data_dir), cfg, include=("slope",))
+    last = wide.filter(F.col(o.POS) == F.col(o.UNIT_ROWS))
+    n = cfg.slope_window
+    entries = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"{s}_slope_{n}").alias(f"slope_{n}")) for s in cfg.sensors])
+    return last.select(UNIT, CYCLE, F.inline(entries))
+
+
+LATEST_DEGRADATION_SLOPES_SQL = (
+    f"WITH s AS ({SLOPE_FEATURES_SQL}), last AS (SELECT * FROM s"
+    " QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY cycle DESC) = 1) "
+    + " UNION ALL ".join(f"SELECT unit_id, cycle, '{x}' AS sensor, {x}_slope_20 AS slope_20 FROM last" for x in MONITORED_SENSORS)
+)
