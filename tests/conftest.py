@@ -14,11 +14,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from wearline.session import local_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from wearline.session import local_session
+
     session = local_session(cores=8, shuffle_partitions=8, app="wearline-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="wearline-tests-")

@@ -58,6 +58,7 @@ def test_webhook_sender_retries_and_stops_on_success(spark):
             raise OSError("refused")
         return 200
 
+    # made-up endpoint and flaky poster for the test; nothing is sent
     send = ap.webhook_sender("http://alerts.invalid/hook", retries=2, backoff=0.0, post=flaky)
     send([{"payload": json.dumps({"n": 1})}, {"payload": json.dumps({"n": 2})}])
     assert calls == [1, 1, 2]
