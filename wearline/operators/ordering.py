@@ -57,11 +57,13 @@ def unit_positions(
     df = df.withColumn("_bucket", bucket)
     tiebreak = latest_first(cols, unit, order, arrival) if arrival else []
     w = Window.partitionBy(unit, "_bucket").orderBy(F.col(order), *tiebreak)
+    # keep the first row of each cycle, then number the kept rows; both
+    # windows share one partitioning and sort order, so Spark sorts once
     ranked = (
         df.withColumn("_prev", F.lag(order).over(w))
-        .withColumn("_local", F.dense_rank().over(w))
         .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(order)))
         .drop("_prev")
+        .withColumn("_local", F.row_number().over(w))
     )
     sizes = ranked.groupBy(unit, "_bucket").agg(
         F.max("_local").alias("_n"), F.max(order).alias("_bucket_last")
