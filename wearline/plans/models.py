@@ -11,7 +11,6 @@ training it again.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from wearline.operators import ordering as o
 from wearline.operators.split import unit_sides
 from wearline.plans import evaluation as ev
 from wearline.plans import telemetry as tel
-from wearline.session import is_local_path, local_path, run_dir, shared_dir
+from wearline.session import path_exists, path_stamp, run_dir, shared_dir
 from wearline.sources.sinks import write_and_read
 from wearline.sources.tables import table_path
 
@@ -33,24 +32,17 @@ OUTPUT_COLUMNS = ("unit_id", "cycle", "failure_probability", "will_fail", "remai
 
 def _fingerprint(spark: SparkSession, data_dir: str, table: str, *parts: object) -> str:
     path = table_path(data_dir, table)
-    stamp = path
-    if is_local_path(path) and os.path.exists(local_path(path)):
-        root = local_path(path)
-        files = [os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs] if os.path.isdir(root) else [root]
-        stamp += "".join(f"{f}:{os.path.getsize(f)}:{int(os.path.getmtime(f))}" for f in sorted(files))
-    return hashlib.sha1((stamp + repr(parts)).encode()).hexdigest()[:16]
+    return hashlib.sha1((path + path_stamp(spark, path) + repr(parts)).encode()).hexdigest()[:16]
 
 
-def _model_exists(path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(os.path.join(local_path(path), "metadata", "_SUCCESS"))
-    return False
+def _model_exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/metadata/_SUCCESS")
 
 
 def fit_or_load(spark: SparkSession, key: str, fit) -> mdl.TwoHeadModel:
     """Load the model saved under ``key`` in the shared folder, or fit and save it."""
     path = f"{shared_dir(spark)}/wearline/models/{key}"
-    if _model_exists(path):
+    if _model_exists(spark, path):
         return mdl.TwoHeadModel.load(path)
     model = fit()
     model.save(path)
@@ -68,13 +60,13 @@ def split_rows(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfi
     sides = unit_sides(rows.select("unit_id"), cfg.split.test_share, cfg.split.seed)
     key = _fingerprint(spark, data_dir, "engine_cycles", "split", cfg.features, cfg.labels, cfg.split)
     path = f"{shared_dir(spark)}/wearline/labelled/{key}"
-    if _table_exists(path):
+    if _table_exists(spark, path):
         return spark.read.parquet(path)
     return write_and_read(rows.join(sides, "unit_id"), path)
 
 
-def _table_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(os.path.join(local_path(path), "_SUCCESS"))
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def _heads(kind: str, cfg: ModelConfig):
