@@ -161,3 +161,9 @@ def le_label(edge: float | None) -> str:
 def struct_array(rows: Iterable[Sequence[object]], names: Sequence[str]) -> Column:
     """A literal array of structs, e.g. for a small grid of thresholds or edges."""
     return F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows])
+
+
+def utc_day(col: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.config import SENSOR_COLUMNS, SETTING_COLUMNS
-from wearline.functions.expressions import LATENCY_EDGES, le_label, parse_iso_utc
+from wearline.functions.expressions import LATENCY_EDGES, le_label, parse_iso_utc, utc_day
 from wearline.sources.tables import read_table
 
 LOG_TABLE = "prediction_log"
@@ -181,7 +181,7 @@ def cumulative_prediction_totals(spark: SparkSession, data_dir: str) -> DataFram
     runs over that calendar-sized table.
     """
     lines = log_lines(spark, data_dir).filter(F.col("logged_ts").isNotNull())
-    daily = lines.groupBy(F.to_date("logged_ts").alias("day")).agg(
+    daily = lines.groupBy(utc_day("logged_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("will_fail")).alias("n_fail")
     )
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -191,10 +191,10 @@ def cumulative_prediction_totals(spark: SparkSession, data_dir: str) -> DataFram
 def approx_distinct_units(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct units per UTC day in training telemetry and in the prediction log (HyperLogLog++)."""
     cycles = read_table(spark, data_dir, "engine_cycles").filter(F.col("unit_id") >= 0).select(
-        F.lit("engine_cycles").alias("source"), F.to_date("recorded_at").alias("day"), "unit_id"
+        F.lit("engine_cycles").alias("source"), utc_day("recorded_at").alias("day"), "unit_id"
     )
     logged = read_table(spark, data_dir, LOG_TABLE).select(
-        F.lit("prediction_log").alias("source"), F.to_date(parse_iso_utc("logged_at")).alias("day"), "unit_id"
+        F.lit("prediction_log").alias("source"), utc_day(parse_iso_utc("logged_at")).alias("day"), "unit_id"
     ).filter(F.col("day").isNotNull())
     return cycles.unionByName(logged).groupBy("source", "day").agg(
         F.approx_count_distinct("unit_id", rsd).alias("units")
