@@ -50,7 +50,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write tables")
     folder = tempfile.mkdtemp(prefix="wearline-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
