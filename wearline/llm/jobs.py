@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import decontaminate, host_quality, mixing, url_templates
+from wearline.llm import decontaminate, host_quality, mixing, near_duplicates, url_templates
 from wearline.llm.text import written
 
 
@@ -59,3 +59,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     units = mixing.mix(_table(spark, data_dir, "documents"))
     rows = units.select("*", F.explode(F.array_repeat(F.lit(0), F.col("n_rows").cast("int"))))
     return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near-duplicates of every document; the one with the smallest id is kept."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = near_duplicates.group_near_duplicates(docs).select("row.doc_id", "n_shingles", "component_id")
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
