@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import decontaminate, host_quality, mixing, near_duplicates, url_templates
+from wearline.llm import (
+    decontaminate, host_quality, line_dedup, main_text, mixing, near_duplicates, passages, toxicity, url_templates, warc,
+)
 from wearline.llm.text import written
 
 
@@ -66,3 +68,48 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = near_duplicates.group_near_duplicates(docs).select("row.doc_id", "n_shingles", "component_id")
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def line_dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that keeps a line, without the lines that nearly repeat earlier ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("row.*", "n_lines", "n_dropped")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of low quality and that it is toxic, the second given the first."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    labels, chain = labels.withColumn("low_quality", 1 - F.col("quality")), ["low_quality", "toxic"]
+    scored = toxicity.score(docs, toxicity.train(docs, labels, chain), chain)
+    return scored.select(
+        "doc_id", F.col("toxicity.low_quality").alias("p_low_quality"), F.col("toxicity.toxic").alias("p_toxic"),
+        (F.col("toxicity.toxic") >= 0.5).alias("toxic"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares with an earlier one."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives and report the records read back from them."""
+    path = warc.write_archives(_table(spark, data_dir, "pages"))
+    name = rf"^<{warc.URN}(-?[0-9]*)(-[0-9]+)?>$"
+    page = lambda c: F.expr(f"cast(nullif(regexp_extract({c}, '{name}', 1), '') as bigint)")
+    records = written(
+        warc.reassemble(warc.read_records(spark, path)).select(
+            page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("n"),
+            F.substring_index("digest", ":", -1).alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+        ),
+        "warc-records",
+    )
+    # A revisit has the payload of the responses with its digest.
+    sizes = records.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("n").alias("payload_bytes"))
+    return records.join(sizes, "payload_digest", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = main_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
