@@ -106,7 +106,9 @@ def judge(measured: DataFrame, verdicts: DataFrame, host: str = "source") -> Dat
     found = verdicts.select(F.col("host").alias("_hq_host"), F.col("host_rate"), "host_kept")
     return (
         own.join(found, F.col(host).eqNullSafe(F.col("_hq_host")), "left")
-        .withColumn("kept", ~F.col("measures.base_failed") & F.col("host_kept"))
+        # One condition on both sides of the join: a filter on it can't move below the join, where the
+        # optimizer would evaluate the measures once per word.
+        .withColumn("kept", F.when(F.col("host_kept"), ~F.col("measures.base_failed")).otherwise(F.lit(False)))
         .drop("_hq_host", "host_kept")
     )
 
