@@ -110,8 +110,8 @@ def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[i
     """Align two texts along a chain: start and stop in both, and the number of equal words.
 
     Between two matches, equal words are followed from both sides.  At the
-    ends the passage grows while words are equal, across single changed words
-    that are followed by at least four equal ones.
+    ends the passage grows while words are equal, across single changed, missing
+    or added words that are followed by at least four equal ones.
     """
     equal, at, to = 0, int(a[0]), int(b[0])
     for i, j in zip(a.tolist(), b.tolist()):
@@ -122,15 +122,17 @@ def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[i
         equal += new
         at, to = max(at, i + K), max(to, j + K)
 
-    def grow(u: np.ndarray, v: np.ndarray) -> tuple[int, int]:
-        length = same = _run(u, v)
-        while (more := _run(u[length + 1 :], v[length + 1 :])) >= 4:
-            length, same = length + 1 + more, same + more
-        return length, same
-
-    left, same_left = grow(x[: int(a[0])][::-1], y[: int(b[0])][::-1])
-    right, same_right = grow(x[at:], y[to:])
-    return int(a[0]) - left, at + right, int(b[0]) - left, to + right, equal + same_left + same_right
+    def grow(u: np.ndarray, v: np.ndarray) -> tuple[int, int, int]:
+        i = j = same = _run(u, v)
+        while True:
+            more, p, q = max((_run(u[i + p :], v[j + q :]), p, q) for p, q in ((1, 1), (0, 1), (1, 0)))
+            if more < 4:
+                return i, j, same
+            i, j, same = i + p + more, j + q + more, same + more
+
+    left_x, left_y, same_left = grow(x[: int(a[0])][::-1], y[: int(b[0])][::-1])
+    right_x, right_y, same_right = grow(x[at:], y[to:])
+    return int(a[0]) - left_x, at + right_x, int(b[0]) - left_y, to + right_y, equal + same_left + same_right
 
 
 def _passages(x: bytes, y: bytes, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, float]]:
