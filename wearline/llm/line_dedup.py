@@ -24,7 +24,7 @@ SHINGLE = 10
 SIMILARITY = 0.75
 
 #: Bands of two values; a pair at the threshold is missed with probability (1 - 0.75 ** 2) ** BANDS.
-BANDS = 7
+BANDS = 6
 
 
 def _shingle(line: str, at: Column) -> Column:
@@ -67,19 +67,27 @@ def _candidates(signed: DataFrame) -> DataFrame:
     return pairs.where("a < b").distinct()
 
 
+def _shingle_set(line: str) -> Column:
+    """Distinct shingles of the column ``line``, cut out by one pattern that looks ahead at every character."""
+    found = F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.length(line) < SHINGLE, F.array(F.col(line))).otherwise(F.array_distinct(found))
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
+    """The pairs whose full shingle sets reach the similarity.
+
+    Texts travel to the pairs, being several times smaller than their sets.
+    """
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     keys = signed.select("id", "key").join(wanted, "id")
-    texts = lines.select("key", "line").join(keys, "key").dropDuplicates(["id"]).withColumn("wide", F.encode("line", "UTF-16BE"))
-    sets = written(texts.select("id", F.array_distinct(F.transform(_starts("wide"), lambda i: F.xxhash64(_shingle("wide", i)))).alias("set")), "line-sets")
-    side = lambda n: sets.select(F.col("id").alias(n), F.col("set").alias(f"set_{n}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(both >= SIMILARITY * (F.size("set_a") + F.size("set_b") - both))
-        .select("a", "b")
-    )
+    texts = written(lines.select("key", "line").join(keys, "key").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
+    side = lambda n: texts.select(F.col("id").alias(n), F.col("line").alias(f"line_{n}"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    sets = joined.select("a", "b", _shingle_set("line_a").alias("x"), _shingle_set("line_b").alias("y"))
+    sizes = sets.select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("total"))
+    similar = F.col("both") >= SIMILARITY * (F.col("total") - F.col("both"))
+    # A filter would move below the projections and cut the shingles anew for each use; exploding stays above.
+    return sizes.select("a", "b", F.explode(F.when(similar, F.array(F.lit(1))))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
