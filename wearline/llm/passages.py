@@ -6,8 +6,7 @@ common seed.  Every occurrence of a seed is matched with its first one.  The
 matches of two documents are chained in order, with costs for gaps, by a
 Fenwick tree, and the chains are aligned word by word.
 
-Equal texts are compared as one; each copy is reported against the first.
-Null and blank texts have no passages.  The number of matches grows with the
+Copies of a text are passages as long as the text.  Null and blank texts have no passages.  The number of matches grows with the
 number of seeds, never with the square of a seed's occurrences.
 """
 
@@ -152,18 +151,14 @@ def _passages(x: bytes, y: bytes, a: np.ndarray, b: np.ndarray) -> list[tuple[in
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per repeated passage: ``doc_id, first_word, end_word, other_id, other_first, other_end, identity``.
 
-    The other document is the one that has the passage first.  Copies of a text
-    of at least SHORTEST words are reported as a whole against the first copy.
+    The other document is the one that has the passage first.
     """
     rows = written(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")
-        ).where("text is not null").withColumn("digest", F.md5("text")),
+        ).where("text is not null"),
         "passage-texts",
     )
-    first = written(rows.groupBy("digest").agg(F.min("row").alias("first")), "passage-copies")
-    copies = rows.select("row", "doc_id", "digest").join(first, "digest").where("row != first")
-    texts = rows.join(copies.select("row"), "row", "left_anti").select("row", "text")
 
     def find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,7 +169,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
                 "pos": np.concatenate([p for _, p in found] or [np.zeros(0, np.int32)]),
             })
 
-    seeded = written(texts.mapInPandas(find_seeds, "seed long, row long, pos int"), "passage-seeds")
+    # One shuffle by seed serves both the first occurrences and the join with them.
+    seeded = rows.select("row", "text").mapInPandas(find_seeds, "seed long, row long, pos int").repartition("seed")
     shared = seeded.groupBy("seed").agg(
         F.min("row").alias("other"), F.min_by("pos", "row").alias("other_pos"), F.max("row").alias("last")
     ).where("other != last").drop("last")
@@ -194,11 +190,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
     schema = "row long, other long, first_word int, end_word int, other_first int, other_end int, identity double"
     passages = joined.select("row", "other", "matches", "x", "y").mapInPandas(compare, schema)
-    length = F.size(F.array_remove(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+"), ""))
-    whole = rows.join(copies.select("row", "first"), "row").select("row", F.col("first").alias("other"), length.alias("n")).where(F.col("n") >= SHORTEST)
-    whole = whole.select("row", "other", F.lit(0), "n", F.lit(0), "n", F.lit(1.0))
     ids = rows.select("row", "doc_id")
     others = ids.select(F.col("row").alias("other"), F.col("doc_id").alias("other_id"))
-    return passages.union(whole).join(ids, "row").join(others, "other").select(
+    return passages.join(ids, "row").join(others, "other").select(
         "doc_id", "first_word", "end_word", "other_id", "other_first", "other_end", "identity"
     )
