@@ -107,9 +107,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], text: str =
         return pd.DataFrame({"size": [len(w) for w in found], "buckets": [sorted({b for x in w for b in word_features(x)}) for w in found]})
 
     rows = docs.select(doc_id, F.col(text).alias("_text")).join(F.broadcast(chosen), doc_id)
-    got = rows.select("h", doc_id, *categories, read("_text").alias("f")).toPandas().sort_values(["h", doc_id], kind="stable")
-    buckets = [np.array(f["buckets"], np.int64) for f in got["f"]]
-    return fit_chain(buckets, np.array([f["size"] for f in got["f"]], float), got[categories].to_numpy(float))
+    got = rows.select("h", doc_id, *categories, read("_text").alias("f")).select("h", doc_id, *categories, "f.*").toArrow()
+    got = got.sort_by([("h", "ascending"), (doc_id, "ascending")])
+    buckets = [row.values.to_numpy() for chunk in got["buckets"].chunks for row in chunk]
+    return fit_chain(buckets, got["size"].to_numpy().astype(float), np.column_stack([got[c].to_numpy() for c in categories]))
 
 
 def score(docs: DataFrame, chain: list[Linear], categories: list[str], text: str = "text", out: str = "toxicity") -> DataFrame:
