@@ -136,7 +136,7 @@ def _candidates(classes: DataFrame, reach: int, shared: int) -> DataFrame:
 
 def _links(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of rows whose full sets are similar."""
-    side = lambda name: rows.select(F.col("row_id").alias(name), F.col("text").cast("binary").alias(f"text_{name}"))
+    side = lambda name: rows.select(F.col("row_id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(_similar("text_a", "text_b")).select("a", "b")
 
 
@@ -150,7 +150,7 @@ def _components(rows: DataFrame, classes: DataFrame) -> DataFrame:
     near = _candidates(classes.withColumn("part", F.col("id")), REACH, 1)
     first = connected_components(_links(rows, near))
     placed = classes.join(first, F.col("id") == F.col("node"), "left").withColumn("part", F.coalesce("component", "id"))
-    far = _candidates(placed.select("id", "part", "signature"), FAR_REACH, 2)
+    far = _candidates(placed.select("id", "part", "signature"), FAR_REACH, 4)
     return connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(rows, far)))
 
 
@@ -162,7 +162,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
     """
     rows = written(
         docs.select(
-            F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+            F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"),
             F.monotonically_increasing_id().alias("row_id"), _sketch(F.col(text).cast("binary")).alias("sketch"),
         ),
         "near-sketches",
@@ -171,7 +171,8 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
         F.min("row_id").alias("class"), F.first("sketch.signature").alias("signature")
     )
     sets = written(sets.select(F.col("id").alias("set_id"), F.col("class").alias("id"), "signature"), "near-sets")
-    components = _components(rows, sets.select("id", "signature"))
+    texts = rows.select("row_id", F.col("row")[text].cast("binary").alias("text"))
+    components = _components(texts, sets.select("id", "signature"))
 
     member = sets.select("set_id", "id").join(components, F.col("id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "id").alias("component")
