@@ -68,3 +68,16 @@ def test_alert_payloads_job_runs_on_tables(spark, sf001):
     rows = ap.alert_payloads(spark, sf001).collect()
     assert all(r.severity in ("warning", "critical") for r in rows)
     assert all(r.header.startswith("[") for r in rows)
+
+
+def test_iso_text_is_utc_in_every_session_zone(spark):
+    from wearline.functions.expressions import iso_utc_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Berlin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            times = spark.sql("select timestamp '2026-01-05 23:30:00.25 UTC' as t")
+            assert times.select(iso_utc_text("t")).first()[0] == "2026-01-05T23:30:00.250000+00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

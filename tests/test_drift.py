@@ -79,3 +79,16 @@ def test_drift_check_on_tables(spark, sf001, tmp_path):
     shares = {r.share for r in rows}
     assert len(shares) == 1
     assert all(r.method in ("ks", "wasserstein", "jensen_shannon", "chi_square") for r in rows)
+
+
+def test_each_run_counts_one_breach_and_missing_columns_are_skipped(spark, tmp_path):
+    from wearline.config import DriftConfig
+    from wearline.plans.drift import run_drift_check
+
+    # Made-up readings: sensor_2 has moved, sensor_3 is missing from the reference.
+    reference = spark.range(200).selectExpr("cast(id as double) as sensor_2")
+    lines = spark.range(200).selectExpr("map('sensor_2', cast(id + 1000 as double), 'sensor_3', 1D) as latest_reading")
+    config = DriftConfig(columns=("sensor_2", "sensor_3"))
+    for _ in range(3):
+        run_drift_check(spark, reference, lines, config, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() == spark.read.parquet(f"{tmp_path}/breaches").count() == 3

@@ -37,7 +37,7 @@ def parse_iso_utc(col: Column | str) -> Column:
 def iso_utc_text(col: Column | str) -> Column:
     """A timestamp as ISO-8601 UTC text with microseconds and ``+00:00``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(F.to_utc_timestamp(c, "UTC"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
 
 
 def severity_rank(col: Column | str) -> Column:
