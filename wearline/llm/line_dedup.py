@@ -23,9 +23,12 @@ from wearline.llm.text import row_key, written
 SHINGLE = 10
 SIMILARITY = 0.75
 
-#: Bands of two values; a pair at the threshold is missed with probability (1 - 0.75 ** 2) ** BANDS.
+#: Bands of two signature values; a pair at the threshold is missed with probability (1 - 0.75 ** 2) ** BANDS.
 BANDS = 6
 
+#: Signature values that two lines must share to be compared; a pair at the threshold shares fewer with probability 0.0004.
+LEAST_SHARED = 4
+
 
 def _shingle(line: str, at: Column) -> Column:
     """One shingle of the UTF-16 column ``line``, whose characters have a fixed width."""
@@ -37,40 +40,56 @@ def _starts(line: str) -> Column:
 
 
 def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """``doc``, ``doc_id``, ``pos``, ``line`` and ``key`` (a digest of the line) of all lines with a visible character."""
+    """``doc``, ``doc_id``, ``pos``, ``line`` and its 128-bit key (``k1``, ``k2``) of all lines with a visible character."""
     lines = docs.select(row_key(doc_id, text).alias("doc"), F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("key", F.unhex(F.md5("line")))
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumns(
+        {"k1": F.xxhash64("line"), "k2": F.xxhash64(F.lit(7), "line")}
+    )
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``id``, ``key`` and ``bands`` of every distinct line.
+    """``id``, key and ``values`` (the MinHash signature) of every distinct line.
 
     The least value of ``hash ^ mask`` over a set is equally likely to come
     from each of its members, so equal values estimate the similarity.
     """
     masks = [(i * 2**60 + 0x5A17C3B9E4D2F68 * (i + 1)) % 2**63 - (i % 2) * 2**63 for i in range(2 * BANDS)]
-    hashed = lines.select("key", F.encode("line", "UTF-16BE").alias("wide")).select("key", "wide", F.explode(_starts("wide")).alias("at"))
-    hashed = hashed.select("key", F.xxhash64(_shingle("wide", F.col("at"))).alias("h"))
-    least = hashed.groupBy("key").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
-    bands = F.array(*(F.xxhash64(F.lit(i), f"m{2 * i}", f"m{2 * i + 1}") for i in range(BANDS)))
-    return written(least.select(F.monotonically_increasing_id().alias("id"), "key", bands.alias("bands")), "line-signatures")
+    hashed = lines.select("k1", "k2", F.encode("line", "UTF-16BE").alias("wide")).select("k1", "k2", "wide", F.explode(_starts("wide")).alias("at"))
+    hashed = hashed.select("k1", "k2", F.xxhash64(_shingle("wide", F.col("at"))).alias("h"))
+    least = hashed.groupBy("k1", "k2").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
+    values = F.array(*(F.hash(f"m{i}") for i in range(2 * BANDS)))
+    return written(least.select(F.monotonically_increasing_id().alias("id"), "k1", "k2", values.alias("values")), "line-signatures")
+
+
+def _with_first(members: DataFrame, *bucket: str) -> DataFrame:
+    """Each line of a bucket paired with the bucket's smallest line."""
+    buckets = members.groupBy(*bucket).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    return members.join(buckets.drop("high"), list(bucket)).where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b"))
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """Each line of a bucket with the bucket's smallest and largest line."""
-    banded = signed.select("id", F.explode("bands").alias("band"))
+    """Pairs of lines (``a`` < ``b``) that share a band, linear in the number of lines.
+
+    Buckets of two or three lines are compared in full.  Larger ones are split
+    by each further value of the signature, and every line is compared with
+    the first of each part: in a crowded bucket it so meets several lines that
+    it resembles most, without all pairs.
+    """
+    bands = F.array(*(F.xxhash64(F.lit(i), F.col("values")[2 * i], F.col("values")[2 * i + 1]) for i in range(BANDS)))
+    banded = signed.select("id", F.explode(bands).alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = written(buckets, "line-buckets")
-    inner = banded.join(buckets.where("n > 2"), "band")
-    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    pairs = buckets.select(*pair("low", "high")).union(inner.select(*pair("id", "low"))).union(inner.select(*pair("id", "high")))
-    return pairs.where("a < b").distinct()
+    inner = written(banded.join(buckets.where("n > 2"), "band").where("id != low"), "line-bucket-members")
+    pairs = buckets.select(F.col("low").alias("a"), F.col("high").alias("b")).union(inner.select("low", "id"))
+    pairs = pairs.union(inner.where("id != high").select("id", "high").select(F.least("id", "high"), F.greatest("id", "high")))
+    crowded = inner.where("n > 3").select("id", "band").join(signed.select("id", "values"), "id")
+    parts = crowded.select("id", "band", F.posexplode("values").alias("at", "value"))
+    return pairs.union(_with_first(parts, "band", "at", "value")).distinct()
 
 
 def _shingle_set(line: str) -> Column:
-    """Distinct shingles of the column ``line``, cut out by one pattern that looks ahead at every character."""
-    found = F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(line) < SHINGLE, F.array(F.col(line))).otherwise(F.array_distinct(found))
+    """64-bit hashes of the distinct shingles of the UTF-16 column ``line``."""
+    return F.array_distinct(F.transform(_starts(line), lambda at: F.xxhash64(_shingle(line, at))))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame:
@@ -79,11 +98,14 @@ def _similar(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame
     Texts travel to the pairs, being several times smaller than their sets.
     """
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    keys = signed.select("id", "key").join(wanted, "id")
-    texts = written(lines.select("key", "line").join(keys, "key").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
-    side = lambda n: texts.select(F.col("id").alias(n), F.col("line").alias(f"line_{n}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    sets = joined.select("a", "b", _shingle_set("line_a").alias("x"), _shingle_set("line_b").alias("y"))
+    keys = signed.join(wanted, "id")
+    texts = lines.select("k1", "k2", "line").join(keys, ["k1", "k2"]).dropDuplicates(["id"]).select("id", "values", "line")
+    texts = written(texts, "line-texts")
+    side = lambda n: texts.select(F.col("id").alias(n), F.col("values").alias(f"values_{n}"), F.col("line").alias(f"line_{n}"))
+    shared = sum((F.col("values_a")[i] == F.col("values_b")[i]).cast("int") for i in range(2 * BANDS))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= LEAST_SHARED)
+    wide = joined.select("a", "b", *(F.encode(c, "UTF-16BE").alias(c) for c in ("line_a", "line_b")))
+    sets = wide.select("a", "b", _shingle_set("line_a").alias("x"), _shingle_set("line_b").alias("y"))
     sizes = sets.select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("total"))
     similar = F.col("both") >= SIMILARITY * (F.col("total") - F.col("both"))
     # A filter would move below the projections and cut the shingles anew for each use; exploding stays above.
@@ -95,8 +117,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     lines = _lines(docs, text, doc_id)
     signed = _signatures(lines)
     components = connected_components(_similar(_candidates(signed), lines, signed))
-    kinds = signed.join(components, F.col("id") == F.col("node"), "left").select("key", F.coalesce("component", "id").alias("kind"))
-    placed = written(lines.select("key", "doc", "doc_id", "pos").join(kinds, "key").drop("key"), "line-places")
+    kinds = signed.join(components, F.col("id") == F.col("node"), "left").select("k1", "k2", F.coalesce("component", "id").alias("kind"))
+    placed = written(lines.select("k1", "k2", "doc", "doc_id", "pos").join(kinds, ["k1", "k2"]).drop("k1", "k2"), "line-places")
     first = placed.groupBy("kind").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc", "pos")).alias("first"), F.count(F.lit(1)).alias("n")
     ).where("n > 1").select("kind", F.col("first.doc").alias("first_doc"), F.col("first.pos").alias("first_pos"))
