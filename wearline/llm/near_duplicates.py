@@ -97,7 +97,9 @@ def _neighbours(reach: int, shared: int):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = tail = None
+        seen = 0
         for batch in batches:
+            seen += batch.num_rows
             table = batch if tail is None else pa.concat_batches([tail, batch])
             if head is None or head.num_rows < reach:
                 head = table.slice(0, reach)
@@ -112,8 +114,8 @@ def _neighbours(reach: int, shared: int):
                 none = [pa.nulls(len(at), f.type) for f in list(schema)[2:]]
                 yield pa.record_batch([a, b, *none], schema=schema)
             tail = table.slice(max(0, table.num_rows - reach))
-        for end in (head, tail):
-            if end is not None:
+        if tail is not None:  # in a short partition both ends hold some rows; they are named once
+            for end in (head, tail.slice(max(0, head.num_rows + tail.num_rows - seen))):
                 own = [end[c] for c in ends_of]
                 yield pa.record_batch([own[0], pa.nulls(end.num_rows, pa.int64()), *own[1:]], schema=schema)
 
@@ -129,8 +131,8 @@ def _candidates(classes: DataFrame, reach: int, shared: int) -> DataFrame:
     in_order = trees.repartitionByRange(*order).sortWithinPartitions(*order)
     found = written(in_order.mapInArrow(_neighbours(reach, shared), schema), "near-neighbours")
     # The few rows at the ends of the partitions are neighbours across them.
-    ends = found.where("b is null").select("tree", "key", F.col("a").alias("id"), "part").distinct()
-    across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours(reach, shared), schema)
+    ends = found.where("b is null").select("tree", "key", F.col("a").alias("id"), "part")
+    across = ends.repartition(1).sortWithinPartitions(*order).mapInArrow(_neighbours(reach, shared), schema)
     return found.union(across).where("b is not null").select("a", "b").distinct()
 
 
