@@ -44,7 +44,7 @@ def test_payload_holds_header_message_and_facts(spark):
     assert [(f.title, f.value) for f in mid.facts] == [("b", "2"), ("Source", "s"), ("Time (UTC)", "2026-03-01T12:00:00.000000+00:00")]
     card = json.loads(mid.payload)
     body = card["attachments"][0]["content"]["body"]
-    assert body[0]["text"] == "[WARNING] Mid" and body[1]["text"] == "m2"
+    assert body[0]["items"][0]["text"] == "[WARNING] Mid" and body[0]["style"] == "warning" and body[1]["text"] == "m2"
     assert [f["title"] for f in body[2]["facts"]] == ["b", "Source", "Time (UTC)"]
     assert [(f.title) for f in rows["High"].facts] == ["Source", "Time (UTC)"]
 
@@ -60,10 +60,17 @@ def test_webhook_sender_retries_and_stops_on_success(spark):
 
     # made-up endpoint and flaky poster for the test; nothing is sent
     send = ap.webhook_sender("http://alerts.invalid/hook", retries=2, backoff=0.0, post=flaky)
-    send([{"payload": json.dumps({"n": 1})}, {"payload": json.dumps({"n": 2})}])
+    assert send([{"payload": json.dumps({"n": 1})}, {"payload": json.dumps({"n": 2})}]) == [True, True]
     assert calls == [1, 1, 2]
 
 
+def test_failed_deliveries_are_reported(spark):
+    # made-up endpoint that refuses one alert; nothing is sent
+    send = ap.webhook_sender("http://alerts.invalid/hook", retries=1, backoff=0.0, post=lambda u, body, t: 500 if b"m2" in body else 200)
+    sent = ap.deliver(al.alert_payloads(_alerts(spark), "warning"), "webhook", sender=send)
+    assert {r.title: r.delivered for r in sent.collect()} == {"Mid": False, "High": True}
+
+
 def test_alert_payloads_job_runs_on_tables(spark, sf001):
     rows = ap.alert_payloads(spark, sf001).collect()
     assert all(r.severity in ("warning", "critical") for r in rows)

@@ -17,8 +17,8 @@ from wearline.functions.expressions import check_severity, iso_utc_text, severit
 
 ALERT_COLUMNS = ("title", "message", "severity", "source", "details", "timestamp")
 
-# Card accent colour per severity.
-SEVERITY_COLOURS = {"info": "accent", "warning": "warning", "critical": "attention"}
+# Background style of the card's headline per severity.
+SEVERITY_STYLES = {"info": "accent", "warning": "warning", "critical": "attention"}
 
 
 def gate_alerts(alerts: DataFrame, min_severity: str = "info") -> DataFrame:
@@ -40,30 +40,30 @@ def card_facts(details: Column, source: Column, timestamp: Column) -> Column:
     return F.concat(entries, tail)
 
 
+# The card: a headline on a coloured ground, then the message and the facts. Null fields are left out of the JSON.
+CARD_ELEMENT = (
+    "type string, text string, wrap boolean, style string, items array<struct<type string, text string, wrap boolean>>, "
+    "facts array<struct<title string, value string>>"
+)
+
+
+def _element(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def alert_payloads(alerts: DataFrame, min_severity: str = "info") -> DataFrame:
     """Gate alerts and render each into a card: header, facts and the JSON payload."""
     kept = gate_alerts(alerts, min_severity)
     header = F.concat(F.lit("["), F.upper("severity"), F.lit("] "), F.col("title"))
     facts = card_facts(F.col("details"), F.col("source"), F.col("timestamp"))
-    colour = F.element_at(F.create_map(*[x for k, v in SEVERITY_COLOURS.items() for x in (F.lit(k), F.lit(v))]), F.col("severity"))
-    card = F.struct(
-        F.lit("message").alias("type"),
-        F.array(F.struct(
-            F.lit("application/vnd.microsoft.card.adaptive").alias("contentType"),
-            F.struct(
-                F.lit("AdaptiveCard").alias("type"),
-                F.lit("1.4").alias("version"),
-                F.array(
-                    F.struct(F.lit("TextBlock").alias("type"), header.alias("text"), F.lit("Bolder").alias("weight"),
-                             F.lit("Medium").alias("size"), colour.alias("color"), F.lit(True).alias("wrap"), F.lit(None).cast("array<struct<title:string,value:string>>").alias("facts")),
-                    F.struct(F.lit("TextBlock").alias("type"), F.col("message").alias("text"), F.lit(None).cast("string").alias("weight"),
-                             F.lit(None).cast("string").alias("size"), F.lit(None).cast("string").alias("color"), F.lit(True).alias("wrap"), F.lit(None).cast("array<struct<title:string,value:string>>").alias("facts")),
-                    F.struct(F.lit("FactSet").alias("type"), F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("weight"),
-                             F.lit(None).cast("string").alias("size"), F.lit(None).cast("string").alias("color"), F.lit(None).cast("boolean").alias("wrap"), facts.alias("facts")),
-                ).alias("body"),
-            ).alias("content"),
-        )).alias("attachments"),
-    )
+    styles = F.create_map(*(F.lit(x) for pair in SEVERITY_STYLES.items() for x in pair))
+    text = lambda column: _element(type=F.lit("TextBlock"), text=column, wrap=F.lit(True))
+    headline = _element(type=F.lit("Container"), style=styles[F.col("severity")], items=F.array(text(header)))
+    parts = [headline, text(F.col("message")), _element(type=F.lit("FactSet"), facts=facts)]
+    body = F.array(*(F.from_json(F.to_json(part), CARD_ELEMENT) for part in parts))
+    content = _element(type=F.lit("AdaptiveCard"), version=F.lit("1.4"), body=body)
+    attachment = _element(contentType=F.lit("application/vnd.microsoft.card.adaptive"), content=content)
+    card = _element(type=F.lit("message"), attachments=F.array(attachment))
     return kept.select(
         "severity", "source", "title", header.alias("header"), facts.alias("facts"), F.to_json(card).alias("payload")
     )

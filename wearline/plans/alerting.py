@@ -7,8 +7,10 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wearline.config import AlertConfig
 from wearline.functions.expressions import check_severity
@@ -82,11 +84,10 @@ def alert_payloads(spark: SparkSession, data_dir: str, min_severity: str = "warn
 
 
 def webhook_sender(url: str, timeout: float = 5.0, retries: int = 2, backoff: float = 0.5,
-                   post: Callable[[str, bytes, float], int] | None = None) -> Callable[[Iterable], None]:
-    """A per-partition sender that posts each payload with a timeout and retries.
+                   post: Callable[[str, bytes, float], int] | None = None) -> Callable[[Iterable], list[bool]]:
+    """A sender that posts each payload with a timeout and retries, and tells which ones arrived.
 
-    Used with ``DataFrame.foreachPartition`` so delivery runs in the tasks,
-    never by collecting alerts to the driver.  ``post`` may be replaced (for
+    It runs in the tasks, never by collecting alerts to the driver.  ``post`` may be replaced (for
     example by a recorder in tests); it returns the HTTP status.
     """
 
@@ -97,24 +98,27 @@ def webhook_sender(url: str, timeout: float = 5.0, retries: int = 2, backoff: fl
 
     send = post or default_post
 
-    def deliver(rows: Iterable) -> None:
-        for row in rows:
-            body = row["payload"].encode("utf-8")
-            for attempt in range(retries + 1):
-                try:
-                    if 200 <= send(url, body, timeout) < 300:
-                        break
-                except OSError:
-                    pass
-                if attempt < retries:
-                    time.sleep(backoff * (2**attempt))
+    def arrives(body: bytes) -> bool:
+        for attempt in range(retries + 1):
+            try:
+                if 200 <= send(url, body, timeout) < 300:
+                    return True
+            except OSError:
+                pass
+            if attempt < retries:
+                time.sleep(backoff * (2**attempt))
+        return False
 
-    return deliver
+    return lambda rows: [arrives(row["payload"].encode("utf-8")) for row in rows]
 
 
 def deliver(payloads: DataFrame, channel: str = "table", target: str | None = None,
-            sender: Callable[[Iterable], None] | None = None) -> DataFrame:
-    """Route rendered alerts: ``console`` prints, ``table`` appends to ``target``, ``webhook`` posts per partition."""
+            sender: Callable[[Iterable], list[bool]] | None = None) -> DataFrame:
+    """Route rendered alerts: ``console`` prints, ``table`` appends to ``target``, ``webhook`` posts per partition.
+
+    A webhook's result has one more column, ``delivered``: false where every
+    attempt failed.  A task that Spark repeats posts its alerts again.
+    """
     if channel == "console":
         payloads.select("header", "payload").show(truncate=False)
     elif channel == "table":
@@ -126,7 +130,17 @@ def deliver(payloads: DataFrame, channel: str = "table", target: str | None = No
             if not target:
                 raise ValueError("a webhook channel needs a URL or a sender")
             sender = webhook_sender(target)
-        payloads.foreachPartition(sender)
+
+        def post(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            for batch in batches:
+                sent = pa.array(sender(batch.select(["payload"]).to_pylist()), pa.bool_())
+                yield pa.RecordBatch.from_arrays([*batch.columns, sent], [*batch.schema.names, "delivered"])
+
+        # The outcome is written at once, so that reading it does not post again.
+        outcome = run_dir(payloads.sparkSession, "alert_outcomes")
+        schema = T.StructType([*payloads.schema.fields, T.StructField("delivered", T.BooleanType())])
+        payloads.mapInArrow(post, schema).write.parquet(outcome)
+        return payloads.sparkSession.read.parquet(outcome)
     else:
         raise ValueError(f"unknown alert channel {channel!r}")
     return payloads

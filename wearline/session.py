@@ -78,21 +78,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
+    """Whether a file or folder exists; a path without a scheme is on the default file system, as for Spark's readers."""
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def path_stamp(spark: SparkSession, path: str) -> str:
     """Size, file count and modification time of a file or folder (changes when its data changes)."""
-    if is_local_path(path):
-        root = local_path(path)
-        if not os.path.exists(root):
-            return "missing"
-        files = [os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs] if os.path.isdir(root) else [root]
-        return "".join(f"{f}:{os.path.getsize(f)}:{int(os.path.getmtime(f))}" for f in sorted(files))
     hpath, fs = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return "missing"
