@@ -52,6 +52,21 @@ def test_planted_passages(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def found_passages(spark, texts):
+    """Spans of the passages in made-up texts, given as lists of words in document order."""
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    return {(r.doc_id, r.first_word, r.end_word, r.other_id, r.other_first, r.other_end) for r in got}
+
+
+def test_passages_at_different_distances(spark):
+    rng = random.Random(9)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    one, two = fresh(200), fresh(200)
+    got = found_passages(spark, [one + two, one + fresh(150) + two])
+    assert got == {(1, 0, 200, 0, 0, 200), (1, 350, 550, 0, 200, 400)}
+
+
 def test_best_chain_matches_brute_force():
     rng = random.Random(8)
     for _ in range(40):

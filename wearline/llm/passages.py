@@ -4,7 +4,8 @@ Documents share seeds: k-word sequences, of which each window keeps the one
 with the smallest hash, so any common run of K + WINDOW - 1 words holds a
 common seed.  Every occurrence of a seed is matched with its first one.  The
 matches of two documents are chained in order, with costs for gaps, by a
-Fenwick tree, and the chains are aligned word by word.
+Fenwick tree, and the chains are aligned word by word.  A chain that spans
+several passages far apart is cut between them.
 
 Copies of a text are passages as long as the text.  Null and blank texts have no passages.  The number of matches grows with the
 number of seeds, never with the square of a seed's occurrences.
@@ -105,46 +106,59 @@ def _run(x: np.ndarray, y: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Align two texts along a chain: start and stop in both, and the number of equal words.
+def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal and unequal words that each match of a chain adds to the one before it.
 
-    Between two matches, equal words are followed from both sides.  At the
-    ends the passage grows while words are equal, across single changed, missing
-    or added words that are followed by at least four equal ones.
+    Between two matches, equal words are followed from both sides.
     """
-    equal, at, to = 0, int(a[0]), int(b[0])
-    for i, j in zip(a.tolist(), b.tolist()):
-        gap_x, gap_y = x[at:i], y[to:j]
+    step_x, step_y = np.diff(a), np.diff(b)
+    equal = np.minimum(K, np.minimum(step_x, step_y))
+    for n in np.flatnonzero(np.minimum(step_x, step_y) > K):
+        gap_x, gap_y = x[a[n] + K : a[n + 1]], y[b[n] + K : b[n + 1]]
         ahead = _run(gap_x, gap_y)
-        equal += ahead + _run(gap_x[ahead:][::-1], gap_y[ahead:][::-1])
-        new = max(0, min(i + K - max(at, i), j + K - max(to, j)))
-        equal += new
-        at, to = max(at, i + K), max(to, j + K)
+        equal[n] += ahead + _run(gap_x[ahead:][::-1], gap_y[ahead:][::-1])
+    return equal, np.maximum(step_x, step_y) - equal
 
-    def grow(u: np.ndarray, v: np.ndarray) -> tuple[int, int, int]:
-        i = j = same = _run(u, v)
-        while True:
-            more, p, q = max((_run(u[i + p :], v[j + q :]), p, q) for p, q in ((1, 1), (0, 1), (1, 0)))
-            if more < 4:
-                return i, j, same
-            i, j, same = i + p + more, j + q + more, same + more
 
-    left_x, left_y, same_left = grow(x[: int(a[0])][::-1], y[: int(b[0])][::-1])
-    right_x, right_y, same_right = grow(x[at:], y[to:])
-    return int(a[0]) - left_x, at + right_x, int(b[0]) - left_y, to + right_y, equal + same_left + same_right
+def extend(u: np.ndarray, v: np.ndarray) -> tuple[int, int, int]:
+    """Words by which a passage grows in both texts, and the equal ones among them.
+
+    It grows while words are equal, across single changed, missing or added
+    words that are followed by at least four equal ones.
+    """
+    i = j = same = _run(u, v)
+    while True:
+        more, p, q = max((_run(u[i + p :], v[j + q :]), p, q) for p, q in ((1, 1), (0, 1), (1, 0)))
+        if more < 4:
+            return i, j, same
+        i, j, same = i + p + more, j + q + more, same + more
 
 
 def _passages(x: bytes, y: bytes, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, float]]:
-    """Aligned passages of two texts, none inside another."""
+    """Aligned passages of two texts, none inside another.
+
+    A chain with too few equal words is cut where most unequal ones lie, and
+    its parts are judged by themselves.
+    """
     left, right, found = word_hashes(x), word_hashes(y), []
     for chain in chains(a, b):
         i, j = a[chain], b[chain]
-        if any(p[0] <= i[0] and i[-1] + K <= p[1] and p[2] <= j[0] and j[-1] + K <= p[3] for p in found):
-            continue
-        start, stop, to, end, equal = align(left, right, i, j)
-        share = equal / max(stop - start, end - to)
-        if min(stop - start, end - to) >= SHORTEST and share >= IDENTITY:
-            found.append((start, stop, to, end, share))
+        equal, unequal = align(left, right, i, j)
+        parts = [(0, len(i) - 1)]
+        while parts:
+            first, last = parts.pop()
+            start, stop, to, end = int(i[first]), int(i[last]) + K, int(j[first]), int(j[last]) + K
+            if any(p[0] <= start and stop <= p[1] and p[2] <= to and end <= p[3] for p in found):
+                continue
+            left_x, left_y, before = extend(left[:start][::-1], right[:to][::-1])
+            right_x, right_y, after = extend(left[stop:], right[end:])
+            start, stop, to, end = start - left_x, stop + right_x, to - left_y, end + right_y
+            share = (K + int(equal[first:last].sum()) + before + after) / max(stop - start, end - to)
+            if share < IDENTITY and first < last:
+                cut = first + int(unequal[first:last].argmax())
+                parts += [(cut + 1, last), (first, cut)]
+            elif share >= IDENTITY and min(stop - start, end - to) >= SHORTEST:
+                found.append((start, stop, to, end, share))
     return found
 
 
