@@ -67,6 +67,15 @@ def test_passages_at_different_distances(spark):
     assert got == {(1, 0, 200, 0, 0, 200), (1, 350, 550, 0, 200, 400)}
 
 
+def test_passage_whose_parts_are_known_from_other_documents(spark):
+    rng = random.Random(10)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    licence = fresh(120)
+    parts = [licence[i : i + 40] for i in range(0, 81, 20)]
+    got = found_passages(spark, [*(fresh(40) + part + fresh(40) for part in parts), fresh(20) + licence, licence + fresh(20)])
+    assert got == {(6, 0, 120, 5, 20, 140)}
+
+
 def test_best_chain_matches_brute_force():
     rng = random.Random(8)
     for _ in range(40):

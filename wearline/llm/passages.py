@@ -2,7 +2,9 @@
 
 Documents share seeds: k-word sequences, of which each window keeps the one
 with the smallest hash, so any common run of K + WINDOW - 1 words holds a
-common seed.  Every occurrence of a seed is matched with its first one.  The
+common seed.  Every occurrence of a seed is matched with its first one.  Short
+seeds of common lines may all come first in different documents; longer seeds
+therefore lead to the first document that has more of the passage.  The
 matches of two documents are chained in order, with costs for gaps, by a
 Fenwick tree, and the chains are aligned word by word.  A chain that spans
 several passages far apart is cut between them.
@@ -26,11 +28,14 @@ from wearline.llm.text import LOWER_BYTES, written
 #: Words in a seed, seeds per window of which one is kept, and the shortest passage in words.
 K, WINDOW, SHORTEST = 8, 16, 50
 
+#: Words in a seed, and positions per window of which one is kept, for all lengths of seeds.
+SEEDS = {K: WINDOW, 20: 16, SHORTEST: 8}
+
 #: Cost of a word skipped between two matches, and the least share of equal words in an aligned passage.
 GAP_COST = 0.25
 IDENTITY = 0.75
 
-_FACTORS = np.random.default_rng(11).integers(0, 2**63, K, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(0, 2**63, SHORTEST, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -41,18 +46,22 @@ def word_hashes(text: bytes | None) -> np.ndarray:
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of the seeds of a text."""
-    n = len(words) - K + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
-    mixed = np.zeros(n, np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        mixed += words[i : i + n] * factor
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(30)
-    windows = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, n))
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return mixed[at].view(np.int64), at.astype(np.int32)
+    hashes, positions = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for length, window in SEEDS.items():
+        n = len(words) - length + 1
+        if n < 1:
+            continue
+        mixed = np.zeros(n, np.uint64)
+        for i, factor in enumerate(_FACTORS[:length]):
+            mixed += words[i : i + n] * factor
+        mixed ^= mixed >> np.uint64(31)
+        mixed *= np.uint64(0x94D049BB133111EB)
+        mixed ^= mixed >> np.uint64(30)
+        windows = np.lib.stride_tricks.sliding_window_view(mixed, min(window, n))
+        at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        hashes.append(mixed[at].view(np.int64))
+        positions.append(at.astype(np.int32))
+    return np.concatenate(hashes), np.concatenate(positions)
 
 
 def chains(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
@@ -198,7 +207,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         for batch in batches:
             found = []
             for r in batch.itertuples(index=False):
-                a, b = (np.array([m[k] for m in r.matches], np.int64) for k in ("pos", "other_pos"))
+                a, b = (np.array(x, np.int64) for x in zip(*{(m["pos"], m["other_pos"]) for m in r.matches}))
                 found += [(r.row, r.other, *p) for p in _passages(r.x, r.y, a, b)]
             yield pd.DataFrame(found, columns=names)
 
