@@ -76,6 +76,29 @@ def test_passage_whose_parts_are_known_from_other_documents(spark):
     assert got == {(6, 0, 120, 5, 20, 140)}
 
 
+@pytest.mark.parametrize("every", (6, 9, 12))
+def test_passage_with_evenly_spread_changes(spark, every):
+    rng = random.Random(every)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for _ in range(20):
+        passage = fresh(60)
+        changed = [fresh(1)[0] if i % every == every // 2 and i < 55 else w for i, w in enumerate(passage)]
+        texts += [fresh(30) + passage + fresh(30), fresh(10) + changed + fresh(50)]
+    assert found_passages(spark, texts) == {(i, 10, 70, i - 1, 30, 90) for i in range(1, 40, 2)}
+
+
+def test_common_words_match_the_table():
+    rng = random.Random(12)
+    for _ in range(50):
+        x, y = ([rng.randrange(6) for _ in range(rng.randrange(1, 90))] for _ in range(2))
+        table = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+        for i, a in enumerate(x):
+            for j, b in enumerate(y):
+                table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+        assert passages.common_words(np.array(x), np.array(y)) == table[-1][-1]
+
+
 def test_best_chain_matches_brute_force():
     rng = random.Random(8)
     for _ in range(40):

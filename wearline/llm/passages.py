@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from wearline.llm.text import LOWER_BYTES, written
 
 #: Words in a seed, seeds per window of which one is kept, and the shortest passage in words.
-K, WINDOW, SHORTEST = 8, 16, 50
+K, WINDOW, SHORTEST = 5, 4, 50
 
 #: Words in a seed, and positions per window of which one is kept, for all lengths of seeds.
 SEEDS = {K: WINDOW, 20: 16, SHORTEST: 8}
@@ -35,6 +35,10 @@ SEEDS = {K: WINDOW, 20: 16, SHORTEST: 8}
 GAP_COST = 0.25
 IDENTITY = 0.75
 
+#: Equal words that outweigh an unequal one at IDENTITY, and the loss at which a passage stops growing.
+WEIGHT = IDENTITY / (1 - IDENTITY)
+DROP = 4 * WEIGHT
+
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, SHORTEST, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -111,36 +115,62 @@ def chains(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
 def _run(x: np.ndarray, y: np.ndarray) -> int:
     """Length of the common start."""
     n = min(len(x), len(y))
+    if not n or x[0] != y[0]:
+        return 0
     differ = np.flatnonzero(x[:n] != y[:n])
     return int(differ[0]) if len(differ) else n
 
 
-def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Equal and unequal words that each match of a chain adds to the one before it.
+def common_words(x: np.ndarray, y: np.ndarray) -> int:
+    """Length of the longest common subsequence; the bits of an integer are a row of its table."""
+    ahead = _run(x, y)
+    x, y = x[ahead:], y[ahead:]
+    places: dict[int, int] = {}
+    for i, word in enumerate(x.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    full = row = (1 << len(x)) - 1
+    for word in y.tolist():
+        if same := row & places.get(word, 0):
+            row = (row + same | row - same) & full
+    return ahead + len(x) - row.bit_count()
 
-    Between two matches, equal words are followed from both sides.
-    """
+
+def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal and unequal words that each match of a chain adds to the one before it."""
     step_x, step_y = np.diff(a), np.diff(b)
     equal = np.minimum(K, np.minimum(step_x, step_y))
     for n in np.flatnonzero(np.minimum(step_x, step_y) > K):
-        gap_x, gap_y = x[a[n] + K : a[n + 1]], y[b[n] + K : b[n + 1]]
-        ahead = _run(gap_x, gap_y)
-        equal[n] += ahead + _run(gap_x[ahead:][::-1], gap_y[ahead:][::-1])
+        equal[n] += common_words(x[a[n] + K : a[n + 1]], y[b[n] + K : b[n + 1]])
     return equal, np.maximum(step_x, step_y) - equal
 
 
 def extend(u: np.ndarray, v: np.ndarray) -> tuple[int, int, int]:
     """Words by which a passage grows in both texts, and the equal ones among them.
 
-    It grows while words are equal, across single changed, missing or added
-    words that are followed by at least four equal ones.
+    It grows across changed, missing and added words as long as enough equal
+    ones follow to keep it at IDENTITY.  Per number of unequal words, ``front``
+    holds the furthest point of every shift between the texts.
     """
-    i = j = same = _run(u, v)
-    while True:
-        more, p, q = max((_run(u[i + p :], v[j + q :]), p, q) for p, q in ((1, 1), (0, 1), (1, 0)))
-        if more < 4:
-            return i, j, same
-        i, j, same = i + p + more, j + q + more, same + more
+    run = _run(u, v)
+    best, grown, unequal = float(run), (run, run, run), 0
+    front = {0: (run, run)}
+    while front:
+        unequal += 1
+        reached: dict[int, tuple[int, int]] = {}
+        for shift, (i, same) in front.items():
+            for to, at in ((shift, i + 1), (shift + 1, i + 1), (shift - 1, i)):
+                if at <= len(u) and at - to <= len(v):
+                    reached[to] = max(reached.get(to, (-1, 0)), (at, same))
+        front = {}
+        for shift, (i, same) in reached.items():
+            run = _run(u[i:], v[i - shift :])
+            i, same = i + run, same + run
+            score = same - WEIGHT * unequal
+            if score >= best:
+                best, grown = score, (i, i - shift, same)
+            if score >= best - DROP:
+                front[shift] = (i, same)
+    return grown
 
 
 def _passages(x: bytes, y: bytes, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, float]]:
