@@ -45,6 +45,16 @@ def test_templates_separate_bad_branches(spark):
     assert got == {("/casino/*", "block"), ("/blog|news/*", "allow")}
 
 
+def test_bad_section_among_many_and_below_many_levels(spark):
+    sections = [f"s{k}" for k in range(60)]
+    urls = [(f"http://big.test/{s}/{i}", s == "s7") for i in range(30) for s in sections]
+    urls += [(f"http://deep.test/a/b/c/d/e/{kind}/{i}", kind == "casino") for i in range(100) for kind in ("news", "casino")]
+    urls += [(f"http://big.test/rare{i}/x", False) for i in range(200)]
+    pages = spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "page_id long, url string, bad boolean")
+    got = {r.page_id: r.verdict for r in url_templates.judge_urls(pages, []).collect()}
+    assert got == {i: "block" if bad else "allow" for i, (_, bad) in enumerate(urls)}
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, bad boolean")
     assert url_templates.judge_urls(none, jobs.SITE_RULES).count() == 0

@@ -1,7 +1,8 @@
 """URL verdicts from a tree of path templates per host.
 
-Level by level, the segments below a template either stay literal or, where
-they vary from URL to URL, become a wildcard.  Literal branches whose labelled
+Level by level, each frequent segment below a template stays literal, and the
+rare ones, which vary from URL to URL, share a wildcard.  This goes on until no
+template holds different paths with further segments.  Literal branches whose labelled
 rates do not differ significantly are merged.  A template is rejected when the
 smoothed share of bad ones among its labelled URLs reaches a bound.  Explicit
 rules go first.
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from wearline.llm.text import lower_ascii, written
 
 
+#: Segments of a literal branch that its template names; of the others it gives the number.
+NAMED = 8
+
+
 @dataclass(frozen=True)
 class Rule:
     """``site`` is a host, a slash and the start of a path, such as ``example.net/en/``."""
@@ -34,15 +39,13 @@ class Rule:
 
 @dataclass(frozen=True)
 class TreeConfig:
-    """depth: levels of the tree; what lies deeper is one wildcard.
-    max_literals, max_distinct: a node with more different segments, or with more
-    per URL, gets a wildcard.  z: branches whose rates differ by fewer standard
+    """min_urls, min_share: a segment stays literal if it has so many URLs of its node,
+    or this share of them and at least two; more data never blend it with others.  z: branches whose rates differ by fewer standard
     errors are merged.  weight: labelled URLs that the overall rate counts for.
     max_bad: bound on the smoothed bad share."""
 
-    depth: int = 4
-    max_literals: int = 32
-    max_distinct: float = 0.5
+    min_urls: int = 20
+    min_share: float = 1 / 32
     z: float = 1.96
     weight: float = 10.0
     max_bad: float = 0.5
@@ -55,44 +58,47 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return lower_ascii(part(1)), part(2)
 
 
+def _segments() -> Column:
+    return F.filter(F.split("path", "/"), lambda s: s != "")
+
+
 def _next_level(paths: DataFrame, level: int, config: TreeConfig, rate: float) -> DataFrame:
     """Extend the templates of the ``paths`` that have a segment at ``level``."""
-    segment = F.get(F.filter(F.split("path", "/"), lambda s: s != ""), F.lit(level))
-    paths = paths.withColumn("segment", segment)
+    paths = paths.withColumn("segment", F.get(_segments(), F.lit(level)))
     node = ["host", "template"]
     branches = (
         paths.where(F.col("segment").isNotNull())
         .groupBy(*node, "segment")
         .agg(F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     )
-    literal = (
-        branches.groupBy(*node)
-        .agg(F.count(F.lit(1)).alias("n_segments"), F.sum("n").alias("n_urls"))
-        .where((F.col("n_segments") <= config.max_literals) & (F.col("n_segments") <= config.max_distinct * F.col("n_urls")))
-        .select(*node)
-    )
+    totals = branches.groupBy(*node).agg(F.sum("n").alias("n_urls"))
+    frequent = (F.col("n") >= config.min_urls) | (F.col("n") >= F.greatest(F.lit(2), config.min_share * F.col("n_urls")))
     smooth = (F.col("bad") + config.weight * rate) / (F.col("labelled") + config.weight)
     error = lambda p, n: p * (1 - p) / (n + config.weight)
     order = Window.partitionBy(*node).orderBy("p", "segment")
     before = F.lag(F.struct("p", "labelled")).over(order)
     apart = F.col("p") - before["p"] > config.z * F.sqrt(error(F.col("p"), F.col("labelled")) + error(before["p"], before["labelled"]))
-    merged = (
-        branches.join(literal, node, "left_semi")
+    literal = (
+        branches.join(totals, node)
+        .where(frequent)
         .withColumn("p", smooth)
         .withColumn("starts", F.coalesce(apart, F.lit(False)).cast("int"))
         .withColumn("branch", F.sum("starts").over(order))
         .groupBy(*node, "branch")
         .agg(F.sort_array(F.collect_list("segment")).alias("segments"))
-        .groupBy(*node)
-        .agg(F.collect_list("segments").alias("branches"))
-    )
-    mine = F.get(F.filter("branches", lambda b: F.array_contains(b, F.col("segment"))), F.lit(0))
-    step = (
-        F.when(F.col("segment").isNull(), F.lit(""))
-        .when(F.col("branches").isNull(), F.lit("/*"))
-        .otherwise(F.concat(F.lit("/"), F.array_join(mine, "|")))
     )
-    return paths.join(merged, node, "left").withColumn("template", F.concat("template", step)).drop("segment", "branches")
+    # A segment is in one branch only, so the first ones tell long branches apart.
+    more = F.size("segments") - NAMED
+    name = F.concat(F.array_join(F.slice("segments", 1, NAMED), "|"), F.when(more > 0, F.concat(F.lit("|+"), more)).otherwise(F.lit("")))
+    names = literal.select(*node, name.alias("name"), F.explode("segments").alias("segment"))
+    step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
+    return paths.join(names, [*node, "segment"], "left").withColumn("template", F.concat("template", step)).drop("segment", "name")
+
+
+def _can_split(paths: DataFrame, level: int) -> bool:
+    """Whether a template holds several paths that have a segment at ``level``."""
+    nodes = paths.where(F.size(_segments()) > level).groupBy("host", "template").agg(F.count(F.lit(1)).alias("paths"))
+    return not nodes.where("paths > 1").isEmpty()
 
 
 def template_table(urls: DataFrame, config: TreeConfig = TreeConfig()) -> DataFrame:
@@ -106,9 +112,11 @@ def template_table(urls: DataFrame, config: TreeConfig = TreeConfig()) -> DataFr
     paths = written(paths.withColumn("template", F.lit("")), "url-paths")
     total = paths.agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).first()
     rate = (total["bad"] or 0) / max(total["labelled"] or 0, 1)
-    for level in range(config.depth):
+    level = 0
+    while _can_split(paths, level):
         paths = written(_next_level(paths, level, config, rate), "url-templates")
-    deeper = F.size(F.filter(F.split("path", "/"), lambda s: s != "")) > config.depth
+        level += 1
+    deeper = F.size(_segments()) > level
     paths = paths.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
     share = (F.sum("bad") + config.weight * rate) / (F.sum("labelled") + config.weight)
     templates = paths.groupBy("host", "template").agg(share.alias("bad_share"))
