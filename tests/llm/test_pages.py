@@ -35,6 +35,16 @@ def test_pages_without_names_are_told_by_the_classifier():
     assert main_text.main_text(plain, weights) == "\n".join([prose.strip()] * 4)
 
 
+def test_names_do_not_decide_alone():
+    prose = "This is a long sentence with many words in it, and it goes on. Then it ends here. " * 2
+    body = f"<p>{prose}</p>" * 4
+    weights = main_text.train([f"<nav><a>One</a></nav><nav><a>Two</a></nav><article>{body}</article><footer><a>End</a></footer>"] * 50)
+    text = "\n".join([prose.strip()] * 4)
+    assert main_text.main_text(f'<div class="with-sidebar"><article>{body}</article></div>', weights) == text
+    teaser = "<article><a>Read on</a></article><div><a>Shop</a></div>" + f"<div>{prose}</div>" * 4 + "<div><a>Imprint</a></div>"
+    assert text in main_text.main_text(teaser, weights)
+
+
 def test_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(60):

@@ -2,7 +2,8 @@
 
 A page is read into blocks of text.  A linear classifier, trained on pages
 whose markup names its parts, rates how much a block looks like content; parts
-named by the markup weigh more than its rating.  These costs are capacities to
+named by the markup weigh more than its rating, but less than the rating and
+the surroundings together.  These costs are capacities to
 two terminals.  Blocks next to each other, or under the same parent, are tied
 by edges.  The cheapest cut then separates content from boilerplate.
 
@@ -12,7 +13,6 @@ references and pages cut off anywhere are read as far as they go.
 
 from __future__ import annotations
 
-import re
 from collections import deque
 from html.parser import HTMLParser
 
@@ -28,11 +28,13 @@ HIDDEN = set("head script style noscript template svg math iframe object canvas
 BOILERPLATE = set("nav header footer aside menu".split())
 CONTENT = set("article main".split())
 
-#: Words in class, id or role that mark an element as boilerplate.
+#: Whole names in class, id or role that mark an element as boilerplate.
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
     "header footer sidebar aside widget related recommended share social cookie cookies consent gdpr notice alert popup modal "
-    "newsletter subscribe signup login search comment comments reply replies disqus complementary contentinfo copyright".split()
+    "newsletter subscribe signup login search comment comments reply replies disqus complementary contentinfo copyright "
+    "ad-banner ad-container cookie-banner cookie-notice main-menu main-nav nav-menu page-footer page-header related-articles "
+    "related-posts share-buttons side-bar site-footer site-header site-nav social-links".split()
 )
 
 #: Elements that continue the block around them; all others start a new block.
@@ -41,8 +43,9 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
-#: Capacities: of a part named by the markup, between neighbouring blocks, and between blocks of one parent.
-NAMED, NEXT, SIBLING = 12.0, 0.6, 0.6
+#: Capacities: of the classifier's rating at most, of a part named by the markup, of an unnamed one on a page that names
+#: its content, between neighbouring blocks, and between blocks of one parent.
+RATED, NAMED, UNNAMED, NEXT, SIBLING = 4.0, 5.0, 1.0, 0.6, 0.6
 
 #: Pages the classifier is trained on at most.
 TRAINING_PAGES = 1_000
@@ -73,7 +76,7 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         _, part, hidden, _ = self.stack[-1]
-        names = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
         if part >= 0:
             if tag in BOILERPLATE or tag not in ("html", "body") and BOILERPLATE_NAMES.intersection(names):
                 part = -1
@@ -176,9 +179,9 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     named = any(b[2] > 0 for b in blocks)
-    gain = np.clip(features(blocks) @ weights, -4, 4)
-    # Where the page names its content, unnamed blocks lie outside of it.
-    gain += NAMED * np.array([b[2] if b[2] else -1.0 * named for b in blocks])
+    gain = np.clip(features(blocks) @ weights, -RATED, RATED)
+    # Where the page names its content, unnamed blocks rather lie outside of it.
+    gain += np.array([NAMED * b[2] if b[2] else -UNNAMED * named for b in blocks])
     ties, last = {}, {}
     for i, block in enumerate(blocks):
         if i:
