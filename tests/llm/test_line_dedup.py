@@ -61,6 +61,25 @@ def test_matches_all_pairs(spark):
     assert got[0].pos == 1 and got[0].lines == "x"
 
 
+def test_crowded_group_around_one_line(spark):
+    """Edited copies that resemble the line they come from, but not each other."""
+    rng = random.Random(2)
+    rows = []
+    for group in range(3):
+        base = "".join(rng.choice("abcdefghijklmnop ") for _ in range(400))
+        copies = [base]
+        for _ in range(80):
+            line = list(base)
+            for part in range(4):
+                line[part * 100 + rng.randrange(10, 90)] = "#"
+            copies.append("".join(line))
+        rng.shuffle(copies)
+        rows += [(len(rows) + i, line) for i, line in enumerate(copies)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.*").collect()
+    assert {r.doc_id: r.text for r in got} == expected(rows)
+    assert len(got) == 3
+
+
 def test_repeated_rows_and_no_rows(spark):
     schema = "doc_id long, text string"
     rows = [(1, "some line of text\nother words here")] * 2 + [(2, "some line of text\nnew in the second")]

@@ -13,6 +13,8 @@ blank text stays.
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ from wearline.llm.text import row_key, written
 SHINGLE = 10
 SIMILARITY = 0.75
 
-#: Bands of two signature values; a pair at the threshold is missed with probability (1 - 0.75 ** 2) ** BANDS.
-BANDS = 6
+#: Bands of ROWS signature values; a pair at the threshold is missed with probability (1 - 0.75 ** ROWS) ** BANDS = 0.0014.
+BANDS, ROWS = 12, 3
+VALUES = BANDS * ROWS
 
-#: Signature values that two lines must share to be compared; a pair at the threshold shares fewer with probability 0.0004.
-LEAST_SHARED = 4
+#: Signature values that two lines must share to be compared; a pair at the threshold shares fewer with probability below 0.0001.
+LEAST_SHARED = 15
 
 
 def _shingle(line: str, at: Column) -> Column:
@@ -53,38 +56,41 @@ def _signatures(lines: DataFrame) -> DataFrame:
     The least value of ``hash ^ mask`` over a set is equally likely to come
     from each of its members, so equal values estimate the similarity.
     """
-    masks = [(i * 2**60 + 0x5A17C3B9E4D2F68 * (i + 1)) % 2**63 - (i % 2) * 2**63 for i in range(2 * BANDS)]
+    mask = Random(5)
+    masks = [mask.getrandbits(64) - 2**63 for _ in range(VALUES)]
     hashed = lines.select("k1", "k2", F.encode("line", "UTF-16BE").alias("wide")).select("k1", "k2", "wide", F.explode(_starts("wide")).alias("at"))
     hashed = hashed.select("k1", "k2", F.xxhash64(_shingle("wide", F.col("at"))).alias("h"))
     least = hashed.groupBy("k1", "k2").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
-    values = F.array(*(F.hash(f"m{i}") for i in range(2 * BANDS)))
+    values = F.array(*(F.hash(f"m{i}") for i in range(VALUES)))
     return written(least.select(F.monotonically_increasing_id().alias("id"), "k1", "k2", values.alias("values")), "line-signatures")
 
 
-def _with_first(members: DataFrame, *bucket: str) -> DataFrame:
-    """Each line of a bucket paired with the bucket's smallest line."""
-    buckets = members.groupBy(*bucket).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    return members.join(buckets.drop("high"), list(bucket)).where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b"))
+def _banded(signed: DataFrame) -> DataFrame:
+    """``id`` and ``band`` of the lines that share a band with another one."""
+    bands = F.array(*(F.xxhash64(F.lit(i), *(F.col("values")[ROWS * i + k] for k in range(ROWS))) for i in range(BANDS)))
+    banded = signed.select("id", F.explode(bands).alias("band"))
+    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    return written(banded.join(shared, "band"), "line-bands")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs of lines (``a`` < ``b``) that share a band, linear in the number of lines.
+def _with_ends(banded: DataFrame) -> DataFrame:
+    """Each line of a bucket paired with the smallest and the largest line of the bucket."""
+    pairs = banded.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b"))
+    return pairs.union(banded.where("id != high").select("id", "high")).distinct()
 
-    Buckets of two or three lines are compared in full.  Larger ones are split
-    by each further value of the signature, and every line is compared with
-    the first of each part: in a crowded bucket it so meets several lines that
-    it resembles most, without all pairs.
-    """
-    bands = F.array(*(F.xxhash64(F.lit(i), F.col("values")[2 * i], F.col("values")[2 * i + 1]) for i in range(BANDS)))
-    banded = signed.select("id", F.explode(bands).alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = written(buckets, "line-buckets")
-    inner = written(banded.join(buckets.where("n > 2"), "band").where("id != low"), "line-bucket-members")
-    pairs = buckets.select(F.col("low").alias("a"), F.col("high").alias("b")).union(inner.select("low", "id"))
-    pairs = pairs.union(inner.where("id != high").select("id", "high").select(F.least("id", "high"), F.greatest("id", "high")))
-    crowded = inner.where("n > 3").select("id", "band").join(signed.select("id", "values"), "id")
-    parts = crowded.select("id", "band", F.posexplode("values").alias("at", "value"))
-    return pairs.union(_with_first(parts, "band", "at", "value")).distinct()
+
+def _between(banded: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs of lines that share a bucket and lie in different components."""
+    placed = banded.select("id", "band").join(components, F.col("id") == F.col("node"), "left")
+    placed = placed.select("id", "band", F.coalesce("component", "id").alias("part"))
+    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    placed = written(placed.join(mixed.select("band"), "band"), "line-parts")
+    # Pairs of components come first, so that the lines of a large one are never paired with each other.
+    parts = placed.select("band", "part").distinct()
+    side = lambda df, n: df.select("band", *(F.col(c).alias(f"{c}_{n}") for c in df.columns if c != "band"))
+    both = side(parts, "a").join(side(parts, "b"), "band").where("part_a < part_b")
+    both = both.join(side(placed, "a"), ["band", "part_a"]).join(side(placed, "b"), ["band", "part_b"])
+    return both.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def _shingle_set(line: str) -> Column:
@@ -95,14 +101,15 @@ def _shingle_set(line: str) -> Column:
 def _similar(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity.
 
-    Texts travel to the pairs, being several times smaller than their sets.
+    The pairs are read twice.  Texts travel to them, being several times smaller than their sets.
     """
+    pairs = written(pairs, "line-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     keys = signed.join(wanted, "id")
     texts = lines.select("k1", "k2", "line").join(keys, ["k1", "k2"]).dropDuplicates(["id"]).select("id", "values", "line")
     texts = written(texts, "line-texts")
     side = lambda n: texts.select(F.col("id").alias(n), F.col("values").alias(f"values_{n}"), F.col("line").alias(f"line_{n}"))
-    shared = sum((F.col("values_a")[i] == F.col("values_b")[i]).cast("int") for i in range(2 * BANDS))
+    shared = sum((F.col("values_a")[i] == F.col("values_b")[i]).cast("int") for i in range(VALUES))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= LEAST_SHARED)
     wide = joined.select("a", "b", *(F.encode(c, "UTF-16BE").alias(c) for c in ("line_a", "line_b")))
     sets = wide.select("a", "b", _shingle_set("line_a").alias("x"), _shingle_set("line_b").alias("y"))
@@ -116,7 +123,11 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """``doc`` (:func:`row_key` of id and text) and ``dropped`` (positions of its lines that go)."""
     lines = _lines(docs, text, doc_id)
     signed = _signatures(lines)
-    components = connected_components(_similar(_candidates(signed), lines, signed))
+    banded = _banded(signed)
+    # The first comparison joins most lines of crowded buckets; the second one is complete between what is left apart.
+    components = connected_components(_similar(_with_ends(banded), lines, signed))
+    links = _similar(_between(banded, components), lines, signed)
+    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     kinds = signed.join(components, F.col("id") == F.col("node"), "left").select("k1", "k2", F.coalesce("component", "id").alias("kind"))
     placed = written(lines.select("k1", "k2", "doc", "doc_id", "pos").join(kinds, ["k1", "k2"]).drop("k1", "k2"), "line-places")
     first = placed.groupBy("kind").agg(
