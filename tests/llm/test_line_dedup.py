@@ -12,7 +12,7 @@ from wearline.llm.line_dedup import drop_repeated_lines
 
 
 def shingles(line):
-    return {line[i : i + 10] for i in range(max(1, len(line) - 9))}
+    return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
 
 
 def expected(rows):
@@ -44,13 +44,13 @@ def expected(rows):
 
 def test_matches_all_pairs(spark):
     rng = random.Random(1)
-    kinds = ["".join(rng.choice("abcdefgé ") for _ in range(rng.choice((4, 40, 200)))) for _ in range(25)]
+    kinds = ["".join(rng.choice("abcdefgé ") for _ in range(rng.choice((4, 40, 70, 200)))) for _ in range(25)]
     rows = [(0, None), (1, ""), (2, " \n\n"), (3, "}\n}\n}"), (4, "}")]
     for doc in range(5, 60):
         own = []
         for _ in range(rng.randrange(1, 6)):
             line = list(rng.choice(kinds))
-            if rng.random() < 0.5 and len(line) > 100:
+            if rng.random() < 0.5 and len(line) >= 40:
                 line[rng.randrange(len(line))] = "#"
             own.append("".join(line))
         own.append(f"only here {rng.random()} {rng.random()}")
@@ -80,6 +80,16 @@ def test_crowded_group_around_one_line(spark):
     assert len(got) == 3
 
 
+def test_short_lines_with_one_changed_character(spark):
+    rng = random.Random(4)
+    rows = []
+    for length in range(40, 81, 2):
+        line = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(length))
+        rows += [(len(rows), line), (len(rows) + 1, line[: length // 2] + "#" + line[length // 2 + 1 :])]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.*").collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows[::2])
+
+
 def test_repeated_rows_and_no_rows(spark):
     schema = "doc_id long, text string"
     rows = [(1, "some line of text\nother words here")] * 2 + [(2, "some line of text\nnew in the second")]

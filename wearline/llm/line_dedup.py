@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from wearline.llm.components import connected_components
 from wearline.llm.text import row_key, written
 
-#: Characters in a shingle, and the share of common shingles from which lines count as equal.
-SHINGLE = 10
+#: Characters in a shingle, few enough that lines of 40 characters link across a changed one, and the share of common shingles from which lines count as equal.
+SHINGLE = 5
 SIMILARITY = 0.75
 
 #: Bands of ROWS signature values; a pair at the threshold is missed with probability (1 - 0.75 ** ROWS) ** BANDS = 0.0014.
