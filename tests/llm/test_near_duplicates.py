@@ -9,6 +9,7 @@ import pytest
 
 pytest.importorskip("wearline.llm")
 
+from wearline.llm import near_duplicates
 from wearline.llm.components import connected_components
 from wearline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 
@@ -61,6 +62,11 @@ def test_components_match_all_pairs(spark, texts):
     assert all(r.keep == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pairs_at_the_threshold_qualify_in_some_order():
+    likely = near_duplicates.SIMILARITY**near_duplicates.FAR_SHARED
+    assert (1 - likely) ** near_duplicates.TREES < 0.0001
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (8, None), (8, None)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))

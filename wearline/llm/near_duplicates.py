@@ -36,6 +36,10 @@ TREES, DEPTH = 12, 8
 #: Neighbours on each side of a document in every order: of any component, and in the search between components.
 REACH, FAR_REACH = 1, 24
 
+#: First values that neighbours share in the search between components; (1 - 0.75 ** FAR_SHARED) ** TREES bounds the chance
+#: that no order qualifies a pair at the threshold.
+FAR_SHARED = 2
+
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLOPES = (_RANDOM.integers(0, 2**31, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)).astype(np.uint32)
@@ -152,7 +156,7 @@ def _components(rows: DataFrame, classes: DataFrame) -> DataFrame:
     near = _candidates(classes.withColumn("part", F.col("id")), REACH, 1)
     first = connected_components(_links(rows, near))
     placed = classes.join(first, F.col("id") == F.col("node"), "left").withColumn("part", F.coalesce("component", "id"))
-    far = _candidates(placed.select("id", "part", "signature"), FAR_REACH, 4)
+    far = _candidates(placed.select("id", "part", "signature"), FAR_REACH, FAR_SHARED)
     return connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(rows, far)))
 
 
