@@ -70,8 +70,8 @@ def test_crowded_group_around_one_line(spark):
         copies = [base]
         for _ in range(80):
             line = list(base)
-            for part in range(4):
-                line[part * 100 + rng.randrange(10, 90)] = "#"
+            for part in range(8):
+                line[part * 50 + rng.randrange(5, 45)] = "#"
             copies.append("".join(line))
         rng.shuffle(copies)
         rows += [(len(rows) + i, line) for i, line in enumerate(copies)]
