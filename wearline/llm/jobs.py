@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm import (
-    decontaminate, host_quality, line_dedup, main_text, mixing, near_duplicates, passages, toxicity, url_templates, warc,
+    decontaminate, host_quality, line_dedup, main_text, mixing, near_duplicates, passages, similar_texts, token_alignment, toxicity, url_templates, warc,
 )
 from wearline.llm.text import written
 
@@ -70,6 +70,21 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def similar_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document under links between sets of 3-word shingles that agree to 90 %."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return similar_texts.group_similar_texts(docs).select("row.doc_id", "n_shingles", "component_id")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under two tokenizers, and how usual the links between them are in the corpus."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, *token_alignment.default_files())
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    slim = written(aligned.select("row.doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "link_a", "link_b"), "aligned-tokens")
+    return token_alignment.rate_links(slim)
+
+
 def line_dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that keeps a line, without the lines that nearly repeat earlier ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
