@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words whose alignment a task remembers, and characters of text that it aligns together.
-REMEMBERED, TOGETHER = 400_000, 4_000_000
+#: Words whose alignment a task remembers, characters of text that it aligns together, and links that it counts together.
+REMEMBERED, TOGETHER, COUNTED = 250_000, 1_000_000, 1_000_000
 
 #: How a byte-level vocabulary cuts text before merging, and where both tokenizers cut in any case.
 BYTE_LEVEL_CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -265,10 +265,15 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
     return given.mapInArrow(find, schema)
 
 
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Both ids of all links as one number, and where the links of each row end."""
-    a, b = (batch[c].flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("link_a", "link_b"))
-    return a << 32 | b, np.cumsum(batch["link_a"].value_lengths().to_numpy(zero_copy_only=False))
+def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, both ids of all their links as one number, and where the links of each row end."""
+    for batch in batches:
+        part = np.cumsum(batch["link_a"].value_lengths().to_numpy(zero_copy_only=False)) // COUNTED
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(edges, edges[1:]):
+            rows = batch.slice(start, stop - start)
+            a, b = (rows[c].flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("link_a", "link_b"))
+            yield rows, a << 32 | b, np.cumsum(rows["link_a"].value_lengths().to_numpy(zero_copy_only=False))
 
 
 def count_linked(aligned: DataFrame) -> DataFrame:
@@ -276,8 +281,8 @@ def count_linked(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            new, n = np.unique(_flat(batch)[0], return_counts=True)
+        for _, found, _ in _flat(batches):
+            new, n = np.unique(found, return_counts=True)
             pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
         yield pa.record_batch([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)], ["a", "b", "n"])
@@ -303,12 +308,11 @@ def rate_links(aligned: DataFrame) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
-        for batch in batches:
-            found, ends = _flat(batch)
+        for rows, found, ends in _flat(batches):
             at = np.searchsorted(pairs, found)
             totals = [np.concatenate([[0], np.cumsum(v)])[np.concatenate([[0], ends])] for v in (best[at].astype(np.int64), counts[at])]
             sums = [np.diff(ends, prepend=0), *map(np.diff, totals)]
-            yield pa.record_batch([*(batch[c] for c in kept), *(pa.array(s.astype(np.int64)) for s in sums)], [*kept, *added])
+            yield pa.record_batch([*(rows[c] for c in kept), *(pa.array(s.astype(np.int64)) for s in sums)], [*kept, *added])
 
     schema = T.StructType([aligned.schema[c] for c in kept] + [T.StructField(c, T.LongType()) for c in added])
     return aligned.mapInArrow(rate, schema)
