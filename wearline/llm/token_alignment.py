@@ -24,14 +24,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words whose alignment a task remembers, characters of text that it aligns together, and links that it counts together.
-REMEMBERED, TOGETHER, COUNTED = 250_000, 1_000_000, 1_000_000
+#: Words whose alignment a task remembers, bytes of text that it aligns together, and links that it counts together.
+REMEMBERED, TOGETHER, COUNTED = 120_000, 500_000, 500_000
 
 #: How a byte-level vocabulary cuts text before merging, and where both tokenizers cut in any case.
 BYTE_LEVEL_CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -222,15 +223,12 @@ class _Words:
         return counts, groups, links, np.cumsum(counts[:, 3])
 
 
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= TOGETHER:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch whose sizes add up to about ``limit``."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False)) // limit
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for start, stop in zip(edges, edges[1:]):
+        yield batch.slice(start, stop - start)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "text", links: str = "end") -> DataFrame:
@@ -247,13 +245,12 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words(*_tokenizers(*files), links)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for start, stop in _slices(texts):
-                counts, groups, linked, ends = words.align(texts[start:stop])
+            for rows in _slices(batch, pc.binary_length(batch["text"]), TOGETHER):
+                counts, groups, linked, ends = words.align(rows["text"].to_pylist())
                 starts = pa.array(np.concatenate([[0], ends]), pa.int32())
                 sides = [pa.ListArray.from_arrays(starts, pa.array(side)) for side in linked.T.copy()]
                 yield pa.record_batch(
-                    [batch["row"].slice(start, stop - start), *(pa.array(c) for c in counts[:, :3].T.copy()), pa.array(groups, pa.string()), *sides], names
+                    [rows["row"], *(pa.array(c) for c in counts[:, :3].T.copy()), pa.array(groups, pa.string()), *sides], names
                 )
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
@@ -268,10 +265,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
 def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some rows at a time, both ids of all their links as one number, and where the links of each row end."""
     for batch in batches:
-        part = np.cumsum(batch["link_a"].value_lengths().to_numpy(zero_copy_only=False)) // COUNTED
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-        for start, stop in zip(edges, edges[1:]):
-            rows = batch.slice(start, stop - start)
+        for rows in _slices(batch, batch["link_a"].value_lengths(), COUNTED):
             a, b = (rows[c].flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("link_a", "link_b"))
             yield rows, a << 32 | b, np.cumsum(rows["link_a"].value_lengths().to_numpy(zero_copy_only=False))
 
