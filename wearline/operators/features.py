@@ -12,27 +12,26 @@ Semantics (per unit, rows ordered by cycle, frames count rows):
   has fewer than two rows or holds any null.  Gaps in cycle numbers do not
   change it.
 
-All feature expressions go into one ``select`` over one window
-specification, so Spark plans a single shuffle, a single sort and one
-``Window`` node for every feature together.  Frames are evaluated inside
-(unit, chunk) partitions with a halo (see ``wearline.operators.ordering``).
+Rows are shuffled and sorted once by (unit, chunk), with a halo of earlier
+rows (see ``wearline.operators.ordering``), and all features of a row come from
+one pass over the frames of its sensors (see ``wearline.functions.frames``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wearline.config import ARRIVAL, CYCLE, UNIT, FeatureConfig, SequenceConfig
+from wearline.functions.frames import frame_features
 from wearline.operators import ordering as o
 
 
-# Relative rounding noise allowed for a difference of running sums.
-NOISE = 64 * 2.220446049250313e-16
-
-
 def feature_columns(cfg: FeatureConfig, include=("rolling", "lag", "slope")) -> list[str]:
     """Names of the wide feature columns, in the order rolling, lags, slopes."""
     cols: list[str] = []
@@ -45,117 +44,37 @@ def feature_columns(cfg: FeatureConfig, include=("rolling", "lag", "slope")) ->
     return cols
 
 
-def _q(name: str) -> str:
-    return f"`{name}`"
-
-
 def _with_feature_columns(staged: DataFrame, cfg: FeatureConfig, unit: str, include) -> DataFrame:
-    """Add the wide feature columns to chunked rows (see ``positioned``).
-
-    Frames are evaluated as differences of running sums, O(1) per row and
-    feature: within each (unit, chunk) partition ordered by position,
-
-    1. ``_i`` = row index and ``_c_<s>`` = the partition mean of the sensor
-       (values are centred on it so the sums stay small);
-    2. running count, sum, sum of squares and index-weighted sum of the
-       centred values (frames from the partition start are incremental);
-    3. a frame of n rows is the running value minus the one ``n`` rows
-       earlier, read from one lagged struct per offset.
-
-    Mean, sample variance and the least-squares slope against the row index
-    follow from those sums in closed form.  Chunks hold a bounded number of
-    rows, which keeps the sums well inside double precision.  The columns
-    are written as SQL expressions so the whole projection is built in a
-    few calls instead of one gateway call per sub-expression.
-    """
-    over = f"PARTITION BY {_q(unit)}, {o.CHUNK} ORDER BY {o.POS}"
-    whole = f"({over} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    upto = f"({over} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    sensors = list(cfg.sensors)
-    need_sums = "rolling" in include or "slope" in include
-    base = [_q(c) for c in staged.columns]
-
-    step1 = [f"CAST(row_number() OVER ({over}) AS DOUBLE) AS _i"]
-    if need_sums:
-        step1 += [f"coalesce(avg({_q(x)}) OVER {whole}, 0.0) AS `_c_{x}`" for x in sensors]
-    df = staged.selectExpr("*", *step1)
-
-    sums: list[str] = []
-    step2: list[str] = []
-    if need_sums:
-        for x in sensors:
-            y = f"(CAST({_q(x)} AS DOUBLE) - `_c_{x}`)"
-            step2.append(f"CAST(count({_q(x)}) OVER {upto} AS DOUBLE) AS `_n_{x}`")
-            step2.append(f"coalesce(sum({y}) OVER {upto}, 0.0) AS `_s1_{x}`")
-            sums += [f"_n_{x}", f"_s1_{x}"]
-            if "rolling" in include:
-                step2.append(f"coalesce(sum({y} * {y}) OVER {upto}, 0.0) AS `_s2_{x}`")
-                sums.append(f"_s2_{x}")
-            if "slope" in include:
-                step2.append(f"coalesce(sum(_i * {y}) OVER {upto}, 0.0) AS `_sxy_{x}`")
-                sums.append(f"_sxy_{x}")
-    if step2:
-        df = df.selectExpr("*", *step2)
-
-    offsets = sorted({*cfg.rolling_windows, cfg.slope_window}) if need_sums else []
-    lagged = []
-    if sums:
-        packed = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in sums) + ")"
-        lagged += [f"lag({packed}, {n}) OVER ({over}) AS _lag{n}" for n in offsets]
-    if "lag" in include:
-        values = "named_struct(" + ", ".join(f"'{x}', {_q(x)}" for x in sensors) + ")"
-        lagged += [f"lag({values}, {k}) OVER ({over}) AS _vlag{k}" for k in cfg.lag_steps]
-    if lagged:
-        df = df.selectExpr("*", *lagged)
-
-    def delta(name: str, n: int) -> str:
-        return f"(`{name}` - coalesce(_lag{n}.`{name}`, 0.0))"
+    """Add the wide feature columns to chunked rows (see ``positioned``); halo rows go.
 
-    # Frame sums as plain columns first: the feature formulas below then
-    # reference columns, which keeps the generated code small.
-    frames: list[str] = []
-    if "rolling" in include:
-        for x in sensors:
-            for n in cfg.rolling_windows:
-                frames += [f"{delta(f'_n_{x}', n)} AS `_k_{x}_{n}`", f"{delta(f'_s1_{x}', n)} AS `_d1_{x}_{n}`",
-                           f"{delta(f'_s2_{x}', n)} AS `_d2_{x}_{n}`"]
-    if "slope" in include:
-        n = cfg.slope_window
-        for x in sensors:
-            frames += [f"{delta(f'_n_{x}', n)} AS `_sk_{x}`", f"{delta(f'_s1_{x}', n)} AS `_sy_{x}`",
-                       f"{delta(f'_sxy_{x}', n)} AS `_sxy20_{x}`"]
-    if frames:
-        df = df.selectExpr("*", *frames)
-
-    out: list[str] = []
-    if "rolling" in include:
-        for x in sensors:
-            for n in cfg.rolling_windows:
-                k, s1, s2 = f"`_k_{x}_{n}`", f"`_d1_{x}_{n}`", f"`_d2_{x}_{n}`"
-                # denominators are floored at 1: rows with fewer values are
-                # answered by the CASE, and no division can fail under ANSI mode
-                k1, km1 = f"greatest({k}, 1.0)", f"greatest({k} - 1.0, 1.0)"
-                var = f"(({s2} - {s1} * {s1} / {k1}) / {km1})"
-                # variance below the rounding noise of the running sums is 0,
-                # so a window of equal values gets exactly 0, not sqrt(noise)
-                noise = f"({NOISE!r} * (abs(`_s2_{x}`) + abs(`_s2_{x}` - {s2}) + {s1} * {s1} / {k1}) / {km1})"
-                out.append(f"CASE WHEN {k} > 0 THEN `_c_{x}` + {s1} / {k1} END AS `{x}_roll_mean_{n}`")
-                out.append(f"CASE WHEN {k} > 1 AND {var} > {noise} THEN sqrt({var}) ELSE 0.0 END AS `{x}_roll_std_{n}`")
-    if "lag" in include:
-        out += [f"coalesce(_vlag{k}.{_q(x)}, {_q(x)}) AS `{x}_lag_{k}`" for x in sensors for k in cfg.lag_steps]
-    if "slope" in include:
-        n = cfg.slope_window
-        rows = f"least(_i, {float(n)})"
-        start = f"(_i - {rows} + 1.0)"
-        sx = f"({rows} * ({rows} - 1.0) / 2.0)"
-        sxx = f"(({rows} - 1.0) * {rows} * (2.0 * {rows} - 1.0) / 6.0)"
-        den = f"({rows} * {sxx} - {sx} * {sx})"
-        for x in sensors:
-            cnt, s1 = f"`_sk_{x}`", f"`_sy_{x}`"
-            sxy = f"(`_sxy20_{x}` - {start} * {s1})"
-            out.append(f"CASE WHEN {cnt} = {rows} AND {rows} > 1.0 THEN ({rows} * {sxy} - {sx} * {s1}) / greatest({den}, 1.0) ELSE 0.0 END"
-                       f" AS `{x}_slope_{n}`")
-    return df.selectExpr(*base, *out)
+    The rows of a chunk reach one task in order.  Of the rows already seen a
+    task keeps only those that the next frames can reach.
+    """
+    names, sensors = feature_columns(cfg, include), list(cfg.sensors)
+    schema = T.StructType([*staged.schema.fields, *(T.StructField(n, T.DoubleType()) for n in names)])
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, chunk, start = np.zeros((0, len(sensors))), None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = list(zip(batch[unit].to_pylist(), batch[o.CHUNK].to_pylist()))
+            pos = batch[o.POS].to_numpy()
+            starts = np.array([-1 if key == last else p for key, last, p in zip(keys, [chunk, *keys], pos.tolist())])
+            starts[0] = start if starts[0] < 0 else starts[0]
+            starts = starts[np.maximum.accumulate(np.where(starts >= 0, np.arange(len(starts)), 0))]
+            chunk, start = keys[-1], int(starts[-1])
+            own = np.stack([batch[s].cast(pa.float64()).to_numpy(zero_copy_only=False) for s in sensors], axis=1)
+            values = np.concatenate([seen, own])
+            age = np.concatenate([np.zeros(len(seen), np.int64), pos - starts])
+            found = frame_features(values, age, len(seen), cfg, include)
+            seen = values[-cfg.lookback :]
+            kept = ~batch[o.HALO].to_numpy(zero_copy_only=False)
+            columns = [pa.array(column, from_pandas=True) for column in found[kept].T.copy()]
+            yield pa.RecordBatch.from_arrays([*batch.filter(pa.array(kept)).columns, *columns], schema.names)
+
+    in_order = staged.repartition(unit, o.CHUNK).sortWithinPartitions(unit, o.CHUNK, o.POS)
+    return in_order.mapInArrow(compute, schema)
 
 
 def positioned(
