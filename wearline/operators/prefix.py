@@ -68,3 +68,27 @@ def running_sums(
     if with_next:
         out = out.withColumn(f"next_{order_col}", F.coalesce(F.lead(key).over(wl), F.col("_next_bmin")))
     return out.drop("_bkt", "_next_bmin", "_g", *[f"_o_{c}" for c in sum_cols])
+
+
+def running_sums_in_groups(df: DataFrame, group_cols: Sequence[str], cut_by: Sequence[str], order_col: str, sum_cols: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Add ``cum_<c>`` and ``total_<c>`` in any number of groups, of which some may be very large.
+
+    The cut points are those of the few coarse groups ``cut_by``, which must be
+    among ``group_cols``; only they are broadcast.  No task needs a whole group:
+    it takes one bucket of it.  ``order_col`` must be unique per group.  ``df``
+    is read three times, so pass a written table.
+    """
+    key, group, cut = F.col(order_col), list(group_cols), list(cut_by)
+    cuts = df.groupBy(*cut).agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], 10000).alias("_cuts"))
+    bucket = F.size(F.filter("_cuts", lambda c: c <= key))
+    staged = df.join(F.broadcast(cuts), cut).withColumn("_bkt", bucket).drop("_cuts")
+    totals = staged.groupBy(*group, "_bkt").agg(*(F.sum(c).alias(f"_t_{c}") for c in sum_cols))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group, "_bkt", *(F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols),
+        *(F.sum(f"_t_{c}").over(whole).alias(f"total_{c}") for c in sum_cols),
+    )
+    upto = Window.partitionBy(*group, "_bkt").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    summed = staged.join(offsets, [*group, "_bkt"]).withColumns({f"cum_{c}": F.col(f"_o_{c}") + F.sum(c).over(upto) for c in sum_cols})
+    return summed.drop("_bkt", *(f"_o_{c}" for c in sum_cols))
