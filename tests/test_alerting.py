@@ -88,3 +88,22 @@ def test_iso_text_is_utc_in_every_session_zone(spark):
             assert times.select(iso_utc_text("t")).first()[0] == "2026-01-05T23:30:00.250000+00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_refused_alerts_stay_and_can_be_sent_again(spark, tmp_path):
+    """Alert 1 arrives at once, 2 at the second attempt, 3 only when it is sent again; 4 fails with an error."""
+    alerts = spark.createDataFrame([(i, f"m{i}") for i in (1, 2, 3, 3, 4)], "cycle int, message string").repartition(2)
+
+    def send(alert, attempt):
+        if alert["cycle"] == 4:
+            raise OSError("refused")
+        return alert["cycle"] <= attempt
+
+    kept = str(tmp_path / "undelivered")
+    sent = ap.attempt_delivery(alerts, send, undelivered=kept)
+    assert sorted(tuple(r)[::2] + (r.delivered,) for r in sent.collect()) == [(1, 1, True), (2, 2, True), (3, 2, False), (3, 2, False), (4, 2, False)]
+    left = spark.read.parquet(kept)
+    assert left.columns == alerts.columns and sorted(r.cycle for r in left.collect()) == [3, 3, 4]
+    again = ap.attempt_delivery(left, lambda alert, attempt: alert["cycle"] == 3, attempts=1, undelivered=str(tmp_path / "still"))
+    assert sorted((r.cycle, r.delivered) for r in again.collect()) == [(3, True), (3, True), (4, False)]
+    assert [r.cycle for r in spark.read.parquet(str(tmp_path / "still")).collect()] == [4]

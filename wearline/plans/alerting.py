@@ -18,6 +18,7 @@ from wearline.operators import alerts as al
 from wearline.plans import drift as dp
 from wearline.plans.monitoring import log_lines
 from wearline.session import run_dir
+from wearline.sources.sinks import write_and_read
 
 
 def threshold_alert_rows(lines: DataFrame, cfg: AlertConfig = AlertConfig()) -> DataFrame:
@@ -146,6 +147,44 @@ def deliver(payloads: DataFrame, channel: str = "table", target: str | None = No
     return payloads
 
 
+def attempt_delivery(alerts: DataFrame, send: Callable[[dict, int], bool], attempts: int = 2, undelivered: str | None = None) -> DataFrame:
+    """Send every alert until it is accepted, ``attempts`` times at most, and tell how it went.
+
+    ``send(alert, attempt)`` runs in the tasks and says whether the channel
+    accepted the alert; an ``OSError`` counts as a refusal.  The result has the
+    columns of ``alerts``, ``attempts`` and ``delivered``.  Refused alerts are
+    appended to the table ``undelivered``, with their own columns, so they can
+    be read and sent again.  Outcomes are written at once: reading them
+    sends nothing.
+    """
+
+    def accepted(alert: dict, attempt: int) -> bool:
+        try:
+            return bool(send(alert, attempt))
+        except OSError:
+            return False
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            taken = [next((n for n in range(1, attempts + 1) if accepted(alert, n)), None) for alert in batch.to_pylist()]
+            made, arrived = pa.array([n or attempts for n in taken], pa.int32()), pa.array([n is not None for n in taken])
+            yield pa.RecordBatch.from_arrays([*batch.columns, made, arrived], [*batch.schema.names, "attempts", "delivered"])
+
+    outcome = T.StructType([*alerts.schema.fields, T.StructField("attempts", T.IntegerType()), T.StructField("delivered", T.BooleanType())])
+    result = write_and_read(alerts.mapInArrow(run, outcome), run_dir(alerts.sparkSession, "alert_attempts"))
+    if undelivered:
+        result.where("not delivered").drop("attempts", "delivered").write.mode("append").parquet(undelivered)
+    return result
+
+
+def deliver_threshold_alerts(spark: SparkSession, data_dir: str, send: Callable[[dict, int], bool], cfg: AlertConfig = AlertConfig(),
+                             undelivered: str | None = None) -> DataFrame:
+    """Send the alerts on logged predictions through ``send`` and report on each of them."""
+    alerts = al.gate_alerts(threshold_alerts(spark, data_dir, cfg), cfg.min_severity)
+    sent = attempt_delivery(alerts, send, undelivered=undelivered or run_dir(spark, "undelivered_alerts"))
+    return sent.select("unit_id", "cycle", "logged_ts", "rule", "attempts", "delivered")
+
+
 def deliver_alerts(spark: SparkSession, data_dir: str, channel: str = "table", min_severity: str = "warning") -> DataFrame:
     """Gate, render and deliver the collected alerts; returns the delivered rows.
 

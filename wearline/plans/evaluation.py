@@ -19,6 +19,8 @@ from wearline.plans.telemetry import _feature_table_sql, clean_cte, feature_tabl
 from wearline.operators import features as feat
 from wearline.operators import ordering as o
 from wearline.operators.labels import rul_columns
+from wearline.operators.own_model import Model, OneFeatureModel, score_with
+from wearline.plans.monitoring import log_lines
 from wearline.session import run_dir
 from wearline.sources.sinks import write_and_read
 from wearline.sources.tables import read_table
@@ -44,6 +46,33 @@ def attach_holdout_rul(spark: SparkSession, data_dir: str, labels: LabelConfig =
     )
 
 
+def score_with_own_model(spark: SparkSession, data_dir: str, model: Model = OneFeatureModel(), features: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Score every reading of the held-out fleet with any model given as a function (see ``wearline.operators.own_model``)."""
+    wide = feat.drop_helpers(feat.add_features(read_table(spark, data_dir, "holdout_cycles"), features))
+    return score_with(wide, model, [UNIT, CYCLE])
+
+
+def realized_prediction_quality(spark: SparkSession, data_dir: str, labels: LabelConfig = LabelConfig()) -> DataFrame:
+    """Monthly quality of the logged predictions of every backend, by what happened to each unit later.
+
+    A unit's remaining life at a cycle is the distance to its last recorded
+    cycle, capped like the labels.  Lines with an unreadable time and those of
+    unknown units or later cycles are left out.
+    """
+    last = read_table(spark, data_dir, "engine_cycles").groupBy(UNIT).agg(F.max(CYCLE).alias("last_cycle"))
+    capped = lambda c: c if labels.rul_cap is None else F.least(c, F.lit(float(labels.rul_cap)))
+    true_rul = capped((F.col("last_cycle") - F.col(CYCLE)).cast("double"))
+    lines = log_lines(spark, data_dir).where("logged_ts is not null").join(last, UNIT).where(F.col(CYCLE) <= F.col("last_cycle"))
+    rows = lines.select(
+        "model_backend", F.trunc("logged_ts", "month").alias("month"), true_rul.alias("true_rul"), F.col("will_fail").cast("double").alias("called"),
+        (true_rul <= labels.failure_horizon).cast("int").alias("y"), capped(F.col("remaining_useful_life")).alias("remaining_useful_life"),
+    )
+    group = ["model_backend", "month"]
+    calls = m.classification_metrics(rows, group, proba="called").select(*group, "n", "precision", "recall", "f1")
+    errors = m.regression_metrics(rows, group).select(*group, "rmse", "mae")
+    return calls.join(errors, group, "left").join(m.rul_score(rows, group).drop("n"), group, "left")
+
+
 def evaluation_rows(spark: SparkSession, data_dir: str, labels: LabelConfig = LabelConfig()) -> DataFrame:
     """Distinct held-out model outputs joined to their truth (``true_rul``, ``y``)."""
     scores = read_table(spark, data_dir, "holdout_scores").distinct()
@@ -259,3 +288,22 @@ _HOLDOUT_SOURCE_CTE = clean_cte(
 HOLDOUT_FEATURE_TABLE_SQL = _feature_table_sql(
     _HOLDOUT_SOURCE_CTE, "least(official + max(cycle) OVER (PARTITION BY unit_id) - cycle, 130)::DOUBLE"
 )
+
+SCORE_WITH_OWN_MODEL_SQL = (
+    "WITH rows AS (SELECT DISTINCT ON (unit_id, cycle) unit_id, cycle, CASE WHEN isnan(sensor_4) THEN NULL ELSE sensor_4 END AS s FROM holdout_cycles"
+    " WHERE cycle >= 1), m AS (SELECT unit_id, cycle, avg(s) OVER (PARTITION BY unit_id ORDER BY cycle ROWS 19 PRECEDING) AS m FROM rows),"
+    " p AS (SELECT unit_id, cycle, 1 / (1 + exp(418.4 - 0.3 * m)) AS p FROM m)"
+    " SELECT unit_id, cycle, p AS failure_probability, p >= 0.5 AS will_fail, 130 * (1 - p) AS remaining_useful_life, 'own' AS model_backend FROM p"
+)
+
+REALIZED_PREDICTION_QUALITY_SQL = (
+    "WITH lines AS (SELECT DISTINCT * FROM prediction_log), last AS (SELECT unit_id, max(cycle) AS last_cycle FROM engine_cycles GROUP BY unit_id),"
+    " r AS (SELECT model_backend, date_trunc('month', try_cast(logged_at AS TIMESTAMPTZ))::DATE AS month, will_fail AS p,"
+    " least(last_cycle - cycle, 130) AS t, least(remaining_useful_life, 130) - least(last_cycle - cycle, 130) AS d FROM lines JOIN last USING (unit_id)"
+    " WHERE cycle <= last_cycle AND try_cast(logged_at AS TIMESTAMPTZ) IS NOT NULL),"
+    " c AS (SELECT model_backend, month, count(*) AS n, count(*) FILTER (p AND t <= 30) AS tp, count(*) FILTER (p) AS called,"
+    " count(*) FILTER (t <= 30) AS failed, sqrt(avg(d * d)) AS rmse, avg(abs(d)) AS mae,"
+    " sum(CASE WHEN d > 0 THEN exp(d / 10) - 1 ELSE exp(-d / 13) - 1 END) AS nasa_score FROM r GROUP BY ALL)"
+    " SELECT model_backend, month, n, coalesce(tp / nullif(called, 0), 0) AS precision, coalesce(tp / nullif(failed, 0), 0) AS recall,"
+    " coalesce(2 * tp / nullif(called + failed, 0), 0) AS f1, rmse, mae, nasa_score FROM c"
+)

@@ -1,7 +1,7 @@
-"""Telemetry sources chosen by configuration: Parquet tables, whitespace text, documents, databases.
+"""Telemetry sources chosen by configuration: headerless text files, documents, databases.
 
-Every source returns the same tidy shape: one row per (unit_id, cycle) with
-settings and sensors as columns.  Filters on the unit are written so Spark
+Every source returns the same tidy shape: unit, cycle, settings and sensors as
+columns, one row per stored row, missing values as null.  Filters on the unit are written so Spark
 pushes them into the source (Parquet row groups, the database's WHERE).
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from wearline.config import ARRIVAL, CYCLE, SENSOR_COLUMNS, SETTING_COLUMNS, UNIT
+from wearline.functions.expressions import nan_to_null
 
 # ISO-8601 with microseconds and offset, as telemetry documents carry their times.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -24,15 +25,23 @@ TELEMETRY_SCHEMA = StructType(
 )
 
 
+#: Columns that every source has, in the order of the text files.
+STORED_COLUMNS = (UNIT, CYCLE, *SETTING_COLUMNS, *SENSOR_COLUMNS)
+
+
 @dataclass(frozen=True)
 class SourceConfig:
-    """Where telemetry comes from: ``kind`` is parquet, text, documents or jdbc."""
+    """Where telemetry comes from: ``active_source`` is csv, documents or sql, and alone picks the source.
+
+    The other settings describe each source and may all be present.
+    """
 
-    kind: str
-    path: str = ""
-    options: dict[str, str] = field(default_factory=dict)
-    table: str = ""
-    partitions: int = 8
+    active_source: str = "csv"
+    csv_path: str = ""
+    documents_path: str = ""
+    sql_url: str = ""
+    sql_table: str = "engine_cycles"
+    sql_properties: dict[str, str] = field(default_factory=dict)
 
 
 def _for_unit(df: DataFrame, unit: int | None) -> DataFrame:
@@ -64,19 +73,25 @@ def read_telemetry_jdbc(spark: SparkSession, url: str, table: str, unit: int | N
     return _for_unit(reader.load(), unit)
 
 
+def read_telemetry_text(spark: SparkSession, path: str, unit: int | None = None) -> DataFrame:
+    """Text files without a header, whose columns are separated by white space; blank lines are no rows.
+
+    ``NaN``, a missing column at the end of a line and text that is no number are null.
+    """
+    tokens = F.split(F.regexp_replace("value", r"^\s+|\s+$", ""), r"\s+")
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S")).select(tokens.alias("t"))
+    types = {UNIT: "bigint", CYCLE: "int"}
+    return _for_unit(lines.select(*(F.get("t", F.lit(i)).try_cast(types.get(c, "double")).alias(c) for i, c in enumerate(STORED_COLUMNS))), unit)
+
+
 def read_telemetry(spark: SparkSession, cfg: SourceConfig, unit: int | None = None) -> DataFrame:
-    """Dispatch on the configured source kind; an unknown kind is an error."""
-    if cfg.kind == "parquet":
-        return _for_unit(spark.read.parquet(cfg.path), unit)
-    if cfg.kind == "documents":
-        return read_telemetry_documents(spark, cfg.path, unit)
-    if cfg.kind == "jdbc":
-        return read_telemetry_jdbc(spark, cfg.options["url"], cfg.table, unit,
-                                   {k: v for k, v in cfg.options.items() if k != "url"}, cfg.partitions)
-    if cfg.kind == "text":
-        from wearline.sources.text import parse_telemetry_lines, read_text_lines
-
-        typed, _ = parse_telemetry_lines(read_text_lines(spark, cfg.path))
-        rows = typed.withColumnRenamed("unit", UNIT).drop("source_file", "line_no")
-        return _for_unit(rows, unit)
-    raise ValueError(f"unknown telemetry source kind {cfg.kind!r}")
+    """The telemetry of the configured source, or of one unit of it; an unknown source is an error."""
+    readers = {
+        "csv": lambda: read_telemetry_text(spark, cfg.csv_path, unit),
+        "documents": lambda: read_telemetry_documents(spark, cfg.documents_path, unit),
+        "sql": lambda: read_telemetry_jdbc(spark, cfg.sql_url, cfg.sql_table, unit, cfg.sql_properties),
+    }
+    if cfg.active_source not in readers:
+        raise ValueError(f"unknown telemetry source {cfg.active_source!r}; expected one of {', '.join(readers)}")
+    rows = readers[cfg.active_source]().select(*STORED_COLUMNS)
+    return rows.withColumns({c: nan_to_null(c) for c in SETTING_COLUMNS + SENSOR_COLUMNS})
