@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearline.config import BoostedTreesConfig, ForestConfig, ModelConfig
-from wearline.operators import metrics as m
+from wearline.operators import features as feat
 from wearline.operators import models as mdl
+from wearline.operators.boosting import fit_boosted_heads
 from wearline.plans import models as pm
 
 SMALL = ModelConfig(boosted=BoostedTreesConfig(rounds=3, max_depth=3), forest=ForestConfig(trees=3, max_depth=4))
@@ -36,7 +37,7 @@ def test_save_load_round_trip(spark, sf001, tmp_path):
     model, rows = pm.trained_on_split(spark, sf001, "boosted", SMALL)
     path = str(tmp_path / "model")
     model.save(path)
-    loaded = mdl.TwoHeadModel.load(path)
+    loaded = mdl.load_model(path)
     assert loaded.features == model.features and loaded.backend == "xgboost"
     test = rows.filter("side = 'test'").orderBy("unit_id", "cycle").limit(50)
     a = model.transform(test).select("failure_probability", "remaining_useful_life").collect()
@@ -81,3 +82,45 @@ def test_load_production_falls_back_then_fails(spark, sf001, tmp_path):
     assert source == mirror and loaded.features == model.features
     with pytest.raises(FileNotFoundError):
         pm.load_production([str(tmp_path / "missing"), str(tmp_path / "gone")])
+
+
+def test_boosted_trees_fit_made_up_rules_in_portions(spark):
+    """Held-out accuracy on made-up readings, with rows in several portions and ensembles, and a null feature."""
+    cfg = BoostedTreesConfig(rounds=60, max_depth=4, step_size=0.2, portion_rows=1000, ensembles=2)
+    rows = spark.range(8000).selectExpr("id", "rand(1) AS a", "if(id % 50 = 0, null, rand(2)) AS b", "rand(3) AS c").selectExpr(
+        "*", "int(a > 0.6 AND b > 0.3) AS will_fail", "100 * a + if(c > 0.5, 20, 0) AS RUL"
+    ).cache()
+    model = fit_boosted_heads(rows.where("id < 6000"), ["a", "b", "c"], cfg)
+    assert len(model.classifier) == 2 and len(model.regressor[0].leaf) == 60
+    scored = model.transform(rows.where("id >= 6000").withColumnRenamed("will_fail", "failed")).agg(
+        F.avg((F.col("will_fail") == (F.col("failed") == 1)).cast("double")), F.sqrt(F.avg((F.col("remaining_useful_life") - F.col("RUL")) ** 2))
+    ).first()
+    assert scored[0] > 0.97 and scored[1] < 4
+
+
+def test_mirror_scores_like_the_registry(spark, sf001):
+    rows = pm.mirror_production_model(spark, sf001, SMALL).collect()
+    by_source = {s: {r.unit_id: r.asDict() | {"loaded_from": None} for r in rows if r.loaded_from == s} for s in ("registry", "mirror")}
+    assert by_source["registry"] == by_source["mirror"] and 2 * len(by_source["mirror"]) == len(rows) > 0
+
+
+def test_mirroring_an_unsaved_model_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception):
+        pm.mirror_registered_model(str(tmp_path / "registry"), str(tmp_path / "mirror"), "turbine_health", 1)
+
+
+def test_holdout_benchmark_and_its_summary(spark, sf001):
+    rows = pm.benchmark_holdout_fleet(spark, sf001, SMALL)
+    known = spark.read.parquet(f"{sf001}/holdout_rul.parquet").join(spark.read.parquet(f"{sf001}/holdout_cycles.parquet").where("cycle >= 1"), "unit_id")
+    last = {r.unit_id: (r.c, float(min(r.rul, 130))) for r in known.groupBy("unit_id", "rul").agg(F.max("cycle").alias("c")).collect()}
+    found = rows.collect()
+    assert {r.unit_id: (r.cycle, r.true_rul) for r in found} == last and all(r.penalty >= 0 for r in found)
+    total = pm.benchmark_summary(rows).first()
+    assert total.n == len(found) and math.isclose(total.nasa_score, sum(r.penalty for r in found)) and total.rmse >= total.mae
+
+
+def test_latest_features_equal_those_of_the_full_history(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/engine_cycles.parquet")
+    full = feat.add_features(raw)
+    last = feat.drop_helpers(full.where("_pos = _unit_rows"))
+    assert sorted(map(str, feat.latest_features(raw).select(*last.columns).collect())) == sorted(map(str, last.collect()))

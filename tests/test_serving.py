@@ -5,7 +5,12 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
+from wearline.config import BoostedTreesConfig, ModelConfig
 from wearline.plans import serving
+from wearline.plans.drift import run_drift_check
+from wearline.plans.models import append_prediction_log
+from wearline.plans.monitoring import last_predictions, read_prediction_log
+from wearline.plans.telemetry import clean_cycles
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -28,3 +33,31 @@ def test_request_checks_reject_empty_and_repeated(spark):
     assert got == {1: None, 2: "empty_history", 3: "repeated_cycle", 4: None}
     flat = {(r.request_id, r.cycle): r.sensor_2 for r in serving.flatten_requests(df).collect()}
     assert flat[(4, 1)] is None and flat[(4, 3)] == 1.0
+
+
+def test_served_log_is_read_back_and_checked(spark, sf01):
+    """The check of the written log equals the check of the requests' own newest readings, whatever the model."""
+    small = ModelConfig(boosted=BoostedTreesConfig(rounds=2, max_depth=2))
+    got = serving.served_log_drift_check(spark, sf01, small).collect()
+    newest = "filter(history, h -> h.cycle = array_max(transform(history, h -> h.cycle)))[0].values AS latest_reading"
+    requests = serving.distinct_requests(spark, sf01)
+    accepted = requests.join(serving.request_checks(requests).where("reason is null").select("request_id"), "request_id")
+    lines = accepted.selectExpr(newest)
+    want = {r.column: r for r in run_drift_check(spark, clean_cycles(spark, sf01), lines).collect()}
+    assert {r.column for r in got} == want.keys() and {r.n_logged for r in got} == {lines.count()}
+    assert all(r.drifted == want[r.column].drifted and abs(r.statistic - want[r.column].statistic) < 1e-9 for r in got)
+
+
+def test_log_round_trip(spark, tmp_path):
+    path = str(tmp_path / "log")
+    assert read_prediction_log(spark, path).count() == 0
+    rows = spark.createDataFrame(
+        [(1, 5, 0.25, False, 80.5, "own", {"x": 1.5, "y": None}), (1, 5, 0.25, False, 80.5, "own", {"x": 1.5, "y": None})],
+        "unit_id long, cycle int, failure_probability double, will_fail boolean, remaining_useful_life double, model_backend string, latest_reading map<string,double>",
+    )
+    append_prediction_log(rows, path)
+    append_prediction_log(rows.limit(1), path)
+    got = read_prediction_log(spark, path)
+    assert got.count() == 3 and got.where("logged_ts is null").count() == 0
+    assert got.select(*rows.columns).first() == rows.first()
+    assert [r.latency_seconds for r in last_predictions(got, 2).collect()] == [None, None]

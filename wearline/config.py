@@ -80,6 +80,11 @@ class BoostedTreesConfig:
     max_depth: int = 6
     step_size: float = 0.05
     seed: int = 42
+    # Share of the features that each tree may split on.
+    feature_share: float = 0.5
+    # Rows that a task holds at a time, and the most tasks per head.
+    portion_rows: int = 50_000
+    ensembles: int = 16
 
 
 @dataclass(frozen=True)

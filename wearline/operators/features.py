@@ -110,6 +110,16 @@ def add_features(
     return o.drop_halo(_with_feature_columns(staged, cfg, unit, include))
 
 
+def latest_features(raw: DataFrame, cfg: FeatureConfig = FeatureConfig(), include=("rolling", "lag", "slope")) -> DataFrame:
+    """The highest-cycle row of every unit with the features it has in the full history.
+
+    Frames reach back a fixed number of rows, so only the last rows of a unit are kept before they are built.
+    """
+    staged = positioned(raw, cfg).where(~F.col(o.HALO)).drop(o.CHUNK, o.HALO)
+    recent = drop_helpers(staged.where(F.col(o.POS) >= F.col(o.UNIT_ROWS) - cfg.lookback))
+    return drop_helpers(add_features(recent, cfg, include=include, clean=False).where(F.col(o.POS) == F.col(o.UNIT_ROWS)))
+
+
 def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(o.POS, o.UNIT_ROWS, o.UNIT_LAST)
 

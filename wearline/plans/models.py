@@ -15,17 +15,20 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.config import (
-    BoostedTreesConfig, FeatureConfig, ForestConfig, LabelConfig, ModelConfig, SequenceConfig, SplitConfig,
-)
+from wearline.config import SENSOR_COLUMNS, SETTING_COLUMNS, FeatureConfig, ForestConfig, ModelConfig, SequenceConfig
+from wearline.functions.expressions import iso_utc_text
+from wearline.operators import features as feat
 from wearline.operators import models as mdl
-from wearline.operators import ordering as o
+from wearline.operators import metrics as m
+from wearline.operators.boosting import BoostedHeads, fit_boosted_heads
 from wearline.operators.split import unit_sides
 from wearline.plans import evaluation as ev
 from wearline.plans import telemetry as tel
 from wearline.session import path_exists, path_stamp, run_dir, shared_dir
 from wearline.sources.sinks import write_and_read
-from wearline.sources.tables import table_path
+from wearline.sources.tables import read_table, table_path
+
+Model = mdl.TwoHeadModel | BoostedHeads
 
 OUTPUT_COLUMNS = ("unit_id", "cycle", "failure_probability", "will_fail", "remaining_useful_life", "model_backend")
 
@@ -39,11 +42,11 @@ def _model_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/metadata/_SUCCESS")
 
 
-def fit_or_load(spark: SparkSession, key: str, fit) -> mdl.TwoHeadModel:
+def fit_or_load(spark: SparkSession, key: str, fit) -> Model:
     """Load the model saved under ``key`` in the shared folder, or fit and save it."""
     path = f"{shared_dir(spark)}/wearline/models/{key}"
     if _model_exists(spark, path):
-        return mdl.TwoHeadModel.load(path)
+        return mdl.load_model(path)
     model = fit()
     model.save(path)
     return model
@@ -69,34 +72,26 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def _heads(kind: str, cfg: ModelConfig):
+def _fit(kind: str, train: DataFrame, cfg: ModelConfig) -> Model:
+    features = mdl.numeric_feature_columns(train.drop("side"))
     if kind == "boosted":
-        return mdl.boosted_heads(cfg.boosted), "xgboost"
+        return fit_boosted_heads(train, features, cfg.boosted, cfg.threshold)
     if kind == "forest":
-        return mdl.forest_heads(cfg.forest), "sklearn_rf"
+        return mdl.fit_two_heads(train, features, mdl.forest_heads(cfg.forest), cfg.threshold)
     raise ValueError(f"unknown model kind {kind!r}")
 
 
-def trained_on_split(spark: SparkSession, data_dir: str, kind: str = "boosted", cfg: ModelConfig = ModelConfig()):
+def trained_on_split(spark: SparkSession, data_dir: str, kind: str = "boosted", cfg: ModelConfig = ModelConfig()) -> tuple[Model, DataFrame]:
     """(model, labelled rows with side) for a model fitted on the train units."""
     rows = split_rows(spark, data_dir, cfg)
-    features = mdl.numeric_feature_columns(rows.drop("side"))
-    heads, backend = _heads(kind, cfg)
     key = _fingerprint(spark, data_dir, "engine_cycles", kind, "split", cfg)
-    model = fit_or_load(spark, key, lambda: mdl.fit_two_heads(rows.filter(F.col("side") == "train"), features, heads, cfg.threshold, backend))
-    return model, rows
+    return fit_or_load(spark, key, lambda: _fit(kind, rows.filter(F.col("side") == "train"), cfg)), rows
 
 
-def trained_on_all(spark: SparkSession, data_dir: str, kind: str = "boosted", cfg: ModelConfig = ModelConfig()) -> mdl.TwoHeadModel:
+def trained_on_all(spark: SparkSession, data_dir: str, kind: str = "boosted", cfg: ModelConfig = ModelConfig()) -> Model:
     """A model fitted on every clean training row (no split), for scoring the fleet."""
-    heads, backend = _heads(kind, cfg)
     key = _fingerprint(spark, data_dir, "engine_cycles", kind, "all", cfg)
-
-    def fit():
-        rows = labelled_rows(spark, data_dir, cfg)
-        return mdl.fit_two_heads(rows, mdl.numeric_feature_columns(rows), heads, cfg.threshold, backend)
-
-    return fit_or_load(spark, key, fit)
+    return fit_or_load(spark, key, lambda: _fit(kind, labelled_rows(spark, data_dir, cfg), cfg))
 
 
 def train_boosted_heads(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
@@ -133,33 +128,32 @@ def evaluate_fleet_split(spark: SparkSession, data_dir: str, cfg: ModelConfig =
     return ev.evaluate_predictions(scored_test_side(model, rows), [], cfg.threshold)
 
 
-def scored_test_side(model: mdl.TwoHeadModel, rows: DataFrame) -> DataFrame:
+def scored_test_side(model: Model, rows: DataFrame) -> DataFrame:
     """Predictions on the test units next to their truth (``true_rul``, ``y``)."""
     test = rows.filter(F.col("side") == "test").withColumnsRenamed({"RUL": "true_rul", "will_fail": "y"})
     return model.transform(test).select("unit_id", "cycle", "failure_probability", "remaining_useful_life", "true_rul", "y")
 
 
-def score_latest(model: mdl.TwoHeadModel, raw: DataFrame, features: FeatureConfig = FeatureConfig()) -> DataFrame:
+def score_latest(model: Model, raw: DataFrame, features: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Score the highest-cycle row of every unit with features over its full history."""
-    from wearline.operators import features as feat
+    return model.transform(feat.latest_features(raw, features))
 
-    wide = feat.add_features(raw, features)
-    last = wide.filter(F.col(o.POS) == F.col(o.UNIT_ROWS))
-    return model.transform(feat.drop_helpers(last))
 
+def append_prediction_log(scored: DataFrame, path: str, mode: str = "append") -> None:
+    """Add scored rows to a JSON-lines prediction log, with the time and the scored reading.
 
-def append_prediction_log(scored: DataFrame, path: str, reading_cols=None) -> None:
-    """Append scored rows to a JSON-lines prediction log with the time and the scored reading."""
-    from wearline.config import SENSOR_COLUMNS, SETTING_COLUMNS
-    from wearline.functions.expressions import iso_utc_text
-
-    cols = [c for c in (reading_cols or SETTING_COLUMNS + SENSOR_COLUMNS) if c in scored.columns]
-    reading = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c).cast("double") for c in cols]))
+    The reading is the map ``latest_reading`` if the rows have it, else their settings and sensors.
+    """
+    if "latest_reading" in scored.columns:
+        reading = F.col("latest_reading")
+    else:
+        cols = [c for c in SETTING_COLUMNS + SENSOR_COLUMNS if c in scored.columns]
+        reading = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c).cast("double") for c in cols]))
     latency = F.col("latency_seconds") if "latency_seconds" in scored.columns else F.lit(None).cast("double")
     scored.select(
         iso_utc_text(F.current_timestamp()).alias("logged_at"), "unit_id", "cycle", "failure_probability", "will_fail",
         "remaining_useful_life", "model_backend", latency.alias("latency_seconds"), reading.alias("latest_reading"),
-    ).write.mode("append").json(path)
+    ).write.mode(mode).json(path)
 
 
 def score_fleet_latest(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig(), log_path: str | None = None) -> DataFrame:
@@ -172,31 +166,46 @@ def score_fleet_latest(spark: SparkSession, data_dir: str, cfg: ModelConfig = Mo
     return written.select(*OUTPUT_COLUMNS)
 
 
-def save_model(model: mdl.TwoHeadModel, path: str) -> None:
-    model.save(path)
+def benchmark_holdout_fleet(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig(), output: str | None = None) -> DataFrame:
+    """Train on the whole history and predict every held-out unit's remaining life at its last observed cycle.
 
+    Units without an official value are left out.  The summary over all units
+    is written to ``<output>/summary``.
+    """
+    base = output or run_dir(spark, "holdout_benchmark")
+    scored = score_latest(trained_on_all(spark, data_dir, "boosted", cfg), read_table(spark, data_dir, "holdout_cycles"), cfg.features)
+    cap = F.lit(float(cfg.labels.rul_cap)) if cfg.labels.rul_cap is not None else F.col("rul").cast("double")
+    truth = read_table(spark, data_dir, "holdout_rul").select("unit_id", F.least(F.col("rul").cast("double"), cap).alias("true_rul"))
+    penalty = m.rul_score_expr(F.col("remaining_useful_life") - F.col("true_rul"))
+    rows = write_and_read(scored.join(truth, "unit_id").select(
+        "unit_id", "cycle", "true_rul", "failure_probability", "will_fail", "remaining_useful_life", penalty.alias("penalty")
+    ), f"{base}/units")
+    write_and_read(benchmark_summary(rows), f"{base}/summary")
+    return rows
+
+
+def benchmark_summary(rows: DataFrame) -> DataFrame:
+    """One row: ``n``, ``rmse``, ``mae`` and ``nasa_score`` (the summed penalty)."""
+    d = F.col("remaining_useful_life") - F.col("true_rul")
+    return rows.agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(d * d)).alias("rmse"), F.avg(F.abs(d)).alias("mae"), F.sum("penalty").alias("nasa_score")
+    )
 
-def load_production(paths: list[str]) -> tuple[mdl.TwoHeadModel, str]:
+
+def load_production(paths: list[str]) -> tuple[Model, str]:
     """Load from the first path that holds a model (registry, then mirror); raise when none does."""
     errors = []
     for path in paths:
         try:
-            return mdl.TwoHeadModel.load(path), path
+            return mdl.load_model(path), path
         except Exception as exc:  # try the next location
             errors.append(f"{path}: {type(exc).__name__}")
     raise FileNotFoundError("no model at any location: " + "; ".join(errors))
 
 
-def mirror_registered_model(spark: SparkSession, registry: str, mirror: str, model_name: str, version: int) -> bool:
-    """Copy a registered model to the mirror location; False when the registry holds no artifact for it."""
-    source = f"{registry}/{model_name}/{version}"
-    try:
-        model = mdl.TwoHeadModel.load(source)
-    except Exception:
-        return False
-    model.save(f"{mirror}/{model_name}/{version}")
-    model.save(f"{mirror}/{model_name}/production")
-    return True
+def mirror_registered_model(registry: str, mirror: str, model_name: str, version: int) -> None:
+    """Copy a registered model to the mirror, as its Production model; an error if the registry doesn't hold it."""
+    mdl.load_model(f"{registry}/{model_name}/{version}").save(f"{mirror}/{model_name}/production")
 
 
 def train_and_register_model(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig(),
@@ -241,22 +250,26 @@ def train_and_register_model(spark: SparkSession, data_dir: str, cfg: ModelConfi
 
 
 def mirror_production_model(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
-    """Register a freshly trained version, promote it through the gate, mirror it and load it back.
+    """Train, register, promote and mirror a version, then score the fleet with the model of each location.
 
-    Loading tries the registry first, then the mirror, and fails when neither
-    holds the model.  Returns one row per model location tried with the
-    location the model was loaded from and the number of units it scores.
+    Loading takes the registry's model, or the mirror's if that can't be read.
+    It is done twice, the second time with a registry out of reach, so every
+    unit has two rows that differ only in ``loaded_from``.
     """
     from wearline.plans import ledger as lp
 
     base = run_dir(spark, "mirror")
     path = f"{base}/ledger"
-    registered = train_and_register_model(spark, data_dir, cfg, ledger_path=path).first()
+    version = train_and_register_model(spark, data_dir, cfg, ledger_path=path).first().version
     registry, mirror = f"{path}_models", f"{base}/mirror"
-    lp.apply_promotions(spark, path, mirror=lambda name, version: mirror_registered_model(spark, registry, mirror, name, version))
-    model, loaded_from = load_production([f"{registry}/{cfg.name}/{registered.version}", f"{mirror}/{cfg.name}/production"])
-    scored = score_latest(model, tel.engine_cycles(spark, data_dir), cfg.features)
-    return scored.agg(F.count(F.lit(1)).alias("units_scored")).select(
-        F.lit(cfg.name).alias("model_name"), F.lit(registered.version).alias("version"),
-        F.lit(loaded_from).alias("loaded_from"), F.lit(mirror).alias("mirror"), "units_scored",
+    lp.promote_version(spark, path, cfg.name, version, lambda name, v: mirror_registered_model(registry, mirror, name, v))
+    places = {"registry": f"{registry}/{cfg.name}/{version}", "mirror": f"{mirror}/{cfg.name}/production"}
+    latest = write_and_read(feat.latest_features(tel.engine_cycles(spark, data_dir), cfg.features), f"{base}/latest")
+    scored = []
+    for registered in (places["registry"], f"{base}/out_of_reach"):
+        model, path = load_production([registered, places["mirror"]])
+        source = next(name for name, place in places.items() if place == path)
+        scored.append(model.transform(latest).withColumns({"loaded_from": F.lit(source), "version": F.lit(version)}))
+    return scored[0].union(scored[1]).select(
+        "unit_id", "loaded_from", "version", "cycle", "failure_probability", "will_fail", "remaining_useful_life"
     )

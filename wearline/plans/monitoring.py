@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wearline.config import SENSOR_COLUMNS, SETTING_COLUMNS
 from wearline.functions.expressions import LATENCY_EDGES, le_label, parse_iso_utc, utc_day
+from wearline.session import path_exists
 from wearline.sources.tables import read_table
 
 LOG_TABLE = "prediction_log"
@@ -22,6 +23,10 @@ LOG_COLUMNS = (
     "unit_id", "cycle", "failure_probability", "will_fail", "remaining_useful_life",
     "model_backend", "latency_seconds", "latest_reading",
 )
+LOG_SCHEMA = (
+    "logged_at string, unit_id bigint, cycle int, failure_probability double, will_fail boolean, remaining_useful_life double,"
+    " model_backend string, latency_seconds double, latest_reading map<string,double>"
+)
 PROBABILITY_EDGES = tuple(round(0.1 * i, 1) for i in range(11))
 STANDARD_READING_KEYS = SETTING_COLUMNS + SENSOR_COLUMNS
 
@@ -51,20 +56,34 @@ def parse_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_lines(spark, data_dir).select("logged_ts", *LOG_COLUMNS)
 
 
-def recent_predictions(spark: SparkSession, data_dir: str, n: int | None = 100) -> DataFrame:
-    """The last ``n`` logged predictions (all when ``n`` is None), returned oldest first.
+def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a JSON-lines prediction log, typed, with ``logged_ts``; every line counts.
+
+    A log without files has no lines.  A line that is no record is an error.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA).withColumn("logged_ts", parse_iso_utc("logged_at"))
+    lines = spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").option("recursiveFileLookup", True).json(path)
+    return lines.withColumn("logged_ts", parse_iso_utc("logged_at"))
+
+
+def last_predictions(lines: DataFrame, n: int | None = 100) -> DataFrame:
+    """The last ``n`` lines of a log (all when ``n`` is None), returned oldest first, without their readings.
 
     Ranking is by logged time descending, then unit and cycle ascending; a
     top-n over that order runs as a bounded per-partition heap.
     """
-    lines = log_lines(spark, data_dir).select(
-        "logged_ts", "unit_id", "cycle", "failure_probability", "will_fail", "remaining_useful_life", "model_backend"
-    )
+    lines = lines.select("logged_ts", *(c for c in LOG_COLUMNS if c != "latest_reading"))
     if n is not None:
         lines = lines.orderBy(F.col("logged_ts").desc_nulls_last(), "unit_id", "cycle").limit(n)
     return lines.orderBy(F.col("logged_ts").asc_nulls_first(), F.col("unit_id").desc(), F.col("cycle").desc())
 
 
+def recent_predictions(spark: SparkSession, data_dir: str, n: int | None = 100) -> DataFrame:
+    """The last ``n`` distinct predictions of the log table, oldest first."""
+    return last_predictions(log_lines(spark, data_dir), n)
+
+
 def reading_keys(df: DataFrame, column: str = "latest_reading") -> list[str]:
     """Distinct map keys of a column, standard reading keys first, then the rest sorted.
 
@@ -221,7 +240,7 @@ PARSE_PREDICTION_LOG_SQL = (
 
 RECENT_PREDICTIONS_SQL = (
     f"WITH {LOG_LINES_CTE} SELECT logged_ts, unit_id, cycle, failure_probability, will_fail, remaining_useful_life,"
-    " model_backend FROM ll ORDER BY logged_ts DESC NULLS LAST, unit_id, cycle LIMIT 100"
+    " model_backend, latency_seconds FROM ll ORDER BY logged_ts DESC NULLS LAST, unit_id, cycle LIMIT 100"
 )
 
 READING_MAP_TO_COLUMNS_SQL = (

@@ -364,8 +364,7 @@ def latest_degradation_slopes(spark: SparkSession, data_dir: str, cfg: FeatureCo
     A triage view for maintenance planning: the current trend of every
     sensor of every unit, one row each.
     """
-    wide = feat.add_features(engine_cycles(spark, data_dir), cfg, include=("slope",))
-    last = wide.filter(F.col(o.POS) == F.col(o.UNIT_ROWS))
+    last = feat.latest_features(engine_cycles(spark, data_dir), cfg, include=("slope",))
     n = cfg.slope_window
     entries = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"{s}_slope_{n}").alias(f"slope_{n}")) for s in cfg.sensors])
     return last.select(UNIT, CYCLE, F.inline(entries))
