@@ -10,11 +10,14 @@ from statistics import median
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same_rows
 from wearline.config import FeatureConfig
 from wearline.functions.frames import frame_features
 from wearline.operators import drift
-from wearline.plans import health
+from wearline.operators.cleaning import clean_telemetry
+from wearline.plans import health, ingest, monitoring
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -27,6 +30,23 @@ def test_trend_report_matches_reference_sql(spark, sf001):
     assert_same_rows(health.sensor_trend_report(spark, sf001), health.SENSOR_TREND_REPORT_SQL, sf001)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reports_match_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(health.sensor_selection_report(spark, data_dir), health.SENSOR_SELECTION_REPORT_SQL, data_dir)
+    assert_same_rows(monitoring.warning_lead_times(spark, data_dir), monitoring.WARNING_LEAD_TIMES_SQL, data_dir)
+    assert_same_rows(ingest.merge_daily_arrivals(spark, data_dir), ingest.MERGE_DAILY_ARRIVALS_SQL, data_dir)
+
+
+def test_merging_day_by_day_gives_the_clean_table(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/engine_cycles.parquet")
+    cut = raw.agg(F.expr("percentile_approx(recorded_at, array(0.3, 0.7))")).first()[0]
+    history = raw.limit(0)
+    for part in (raw.where(F.col("recorded_at") < cut[0]), raw.where(F.col("recorded_at").between(cut[0], cut[1])), raw.where(F.col("recorded_at") > cut[1])):
+        history = ingest.merge_arrivals(ingest.merge_arrivals(history, part), part)
+    assert sorted(map(str, history.collect())) == sorted(map(str, clean_telemetry(raw).collect()))
+
+
 def test_ks_by_group_equals_one_test_per_group(spark):
     """One group holds most rows; others are tiny, tied, or outside the reference."""
     rng = random.Random(4)

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from wearline.config import BoostedTreesConfig, ForestConfig, ModelConfig
+from wearline.config import BoostedTreesConfig, DriftConfig, ForestConfig, ModelConfig
 from wearline.operators import features as feat
 from wearline.operators import models as mdl
 from wearline.operators.boosting import fit_boosted_heads
@@ -124,3 +124,14 @@ def test_latest_features_equal_those_of_the_full_history(spark, sf001):
     full = feat.add_features(raw)
     last = feat.drop_helpers(full.where("_pos = _unit_rows"))
     assert sorted(map(str, feat.latest_features(raw).select(*last.columns).collect())) == sorted(map(str, last.collect()))
+
+
+def test_retraining_follows_the_drift_check_and_the_gate(spark, sf001):
+    row = pm.retrain_on_drift(spark, sf001, SMALL).first()
+    assert row.model_name == "turbine_health" and row.dataset_drift == (row.drifted_share >= 0.5)
+    if row.dataset_drift:
+        worse = row.candidate_value < 0.98 * row.production_value
+        assert row.decision == ("block" if worse else "promote")
+    assert row.serving_version == (row.candidate_version if row.decision == "promote" else row.production_version)
+    calm = pm.retrain_on_drift(spark, sf001, SMALL, DriftConfig(enabled=False)).first()
+    assert (calm.decision, calm.dataset_drift, calm.drifted_share, calm.candidate_version) == ("noop", False, None, None)

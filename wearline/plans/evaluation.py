@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.config import CYCLE, SENSOR_COLUMNS, SETTING_COLUMNS, UNIT, FeatureConfig, LabelConfig
+from wearline.functions.expressions import utc_day
 from wearline.operators import metrics as m
 from wearline.operators.labels import attach_official_rul
 from wearline.plans.telemetry import _feature_table_sql, clean_cte, feature_table_long
@@ -64,7 +65,7 @@ def realized_prediction_quality(spark: SparkSession, data_dir: str, labels: Labe
     true_rul = capped((F.col("last_cycle") - F.col(CYCLE)).cast("double"))
     lines = log_lines(spark, data_dir).where("logged_ts is not null").join(last, UNIT).where(F.col(CYCLE) <= F.col("last_cycle"))
     rows = lines.select(
-        "model_backend", F.trunc("logged_ts", "month").alias("month"), true_rul.alias("true_rul"), F.col("will_fail").cast("double").alias("called"),
+        "model_backend", F.trunc(utc_day(F.col("logged_ts")), "month").alias("month"), true_rul.alias("true_rul"), F.col("will_fail").cast("double").alias("called"),
         (true_rul <= labels.failure_horizon).cast("int").alias("y"), capped(F.col("remaining_useful_life")).alias("remaining_useful_life"),
     )
     group = ["model_backend", "month"]

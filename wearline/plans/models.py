@@ -15,7 +15,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.config import SENSOR_COLUMNS, SETTING_COLUMNS, FeatureConfig, ForestConfig, ModelConfig, SequenceConfig
+from wearline.config import (
+    SENSOR_COLUMNS, SETTING_COLUMNS, DriftConfig, FeatureConfig, ForestConfig, ModelConfig, PromotionConfig, SequenceConfig,
+)
 from wearline.functions.expressions import iso_utc_text
 from wearline.operators import features as feat
 from wearline.operators import models as mdl
@@ -273,3 +275,34 @@ def mirror_production_model(spark: SparkSession, data_dir: str, cfg: ModelConfig
     return scored[0].union(scored[1]).select(
         "unit_id", "loaded_from", "version", "cycle", "failure_probability", "will_fail", "remaining_useful_life"
     )
+
+
+def retrain_on_drift(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig(), checks: DriftConfig = DriftConfig(),
+                     gate: PromotionConfig = PromotionConfig()) -> DataFrame:
+    """Close the monitoring loop: on drift of the served readings, train a new version and promote it if it holds against Production.
+
+    Without drift nothing is trained.  The ledger, the saved models and their
+    mirror lie below one new folder.  Always one row.
+    """
+    from wearline.operators import ledger as lg
+    from wearline.plans import ledger as lp
+    from wearline.plans.drift import drift_check
+
+    base = run_dir(spark, "retraining")
+    path = f"{base}/ledger"
+    ledger = lp.open_ledger(spark, path, lp.model_events(spark, data_dir))
+    found = drift_check(spark, data_dir, checks, output=f"{base}/drift").select("dataset_drift", "share").first()
+    drifted, share = (bool(found.dataset_drift), found.share) if found else (False, None)
+    if drifted:
+        train_and_register_model(spark, data_dir, cfg, ledger_path=path)
+        ledger = spark.read.parquet(path)
+    row = lg.promotion_decision(ledger, gate.metric, gate.tolerance).where(F.col("model_name") == cfg.name).first()
+    current, current_value = (row.production_version, row.production_value) if row else (None, None)
+    candidate, value, decision = (row.candidate_version, row.candidate_value, row.decision) if drifted else (None, None, "noop")
+    if decision == "promote":
+        lp.promote_version(spark, path, cfg.name, candidate, lambda name, v: mirror_registered_model(f"{path}_models", f"{base}/mirror", name, v))
+    return spark.createDataFrame(
+        [(cfg.name, drifted, share, candidate, value, current, current_value, decision, candidate if decision == "promote" else current)],
+        "model_name string, dataset_drift boolean, drifted_share double, candidate_version int, candidate_value double,"
+        " production_version int, production_value double, decision string, serving_version int",
+    )

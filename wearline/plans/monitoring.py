@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.config import SENSOR_COLUMNS, SETTING_COLUMNS
+from wearline.config import SENSOR_COLUMNS, SETTING_COLUMNS, AlertConfig, LabelConfig
 from wearline.functions.expressions import LATENCY_EDGES, le_label, parse_iso_utc, utc_day
 from wearline.session import path_exists
 from wearline.sources.tables import read_table
@@ -84,6 +84,27 @@ def recent_predictions(spark: SparkSession, data_dir: str, n: int | None = 100)
     return last_predictions(log_lines(spark, data_dir), n)
 
 
+def warning_lead_times(spark: SparkSession, data_dir: str, alerts: AlertConfig = AlertConfig(), labels: LabelConfig = LabelConfig()) -> DataFrame:
+    """How early the logged predictions warned of each unit's end, and how often they warned too early.
+
+    A unit's highest recorded cycle counts as its end.  A warning is a line
+    that meets a trigger of the threshold alerts; within the failure horizon
+    it gives lead time, before it is a false alarm.  Units without lines stay.
+    """
+    readings = read_table(spark, data_dir, "engine_cycles").where("unit_id >= 0 and cycle >= 1")
+    units = readings.groupBy("unit_id").agg(F.max("cycle").alias("last_cycle"))
+    likely = (F.col("failure_probability") >= alerts.failure_probability) & ~F.isnan("failure_probability")
+    warning = F.coalesce(likely, F.lit(False)) | F.coalesce(F.col("remaining_useful_life") < alerts.rul_below, F.lit(False))
+    lines = distinct_lines(read_table(spark, data_dir, LOG_TABLE)).join(units, "unit_id").where("cycle between 1 and last_cycle")
+    rated = lines.select("unit_id", (F.col("last_cycle") - F.col("cycle")).alias("left"), warning.alias("warning"))
+    late = F.col("left") <= labels.failure_horizon
+    counts = rated.groupBy("unit_id").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count_if(late).alias("n_scored_late"), F.count_if(F.col("warning") & ~late).alias("false_alarms"),
+        F.max(F.when(F.col("warning") & late, F.col("left"))).cast("int").alias("lead_cycles"),
+    )
+    return units.join(counts, "unit_id", "left").fillna(0, ["n_scored", "n_scored_late", "false_alarms"])
+
+
 def reading_keys(df: DataFrame, column: str = "latest_reading") -> list[str]:
     """Distinct map keys of a column, standard reading keys first, then the rest sorted.
 
@@ -332,3 +353,11 @@ FLEET_RISK_RANKING_SQL = (
     " unit_id, cycle, logged_ts, failure_probability, remaining_useful_life, model_backend FROM latest"
     " ORDER BY rank LIMIT 20"
 )
+
+WARNING_LEAD_TIMES_SQL = (
+    "WITH u AS (SELECT unit_id, max(cycle) AS last_cycle FROM engine_cycles WHERE unit_id >= 0 AND cycle >= 1 GROUP BY unit_id),"
+    " r AS (SELECT unit_id, last_cycle - cycle AS togo, coalesce(failure_probability >= 0.8 AND NOT isnan(failure_probability), false)"
+    " OR coalesce(remaining_useful_life < 15, false) AS w FROM (SELECT DISTINCT * FROM prediction_log) JOIN u USING (unit_id) WHERE cycle BETWEEN 1 AND last_cycle)"
+    " SELECT unit_id, last_cycle, count(togo) AS n_scored, count(*) FILTER (togo <= 30) AS n_scored_late, count(*) FILTER (w AND togo > 30) AS false_alarms,"
+    " max(togo) FILTER (w AND togo <= 30)::INT AS lead_cycles FROM u LEFT JOIN r USING (unit_id) GROUP BY ALL"
+)
