@@ -101,16 +101,19 @@ def _shingle_set(line: str) -> Column:
 def _similar(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity.
 
-    The pairs are read twice.  Texts travel to them, being several times smaller than their sets.
+    Pairs are first compared by seven bits of each signature value, which seldom
+    agree by chance.  Texts travel only to those that remain.
     """
-    pairs = written(pairs, "line-pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    keys = signed.join(wanted, "id")
-    texts = lines.select("k1", "k2", "line").join(keys, ["k1", "k2"]).dropDuplicates(["id"]).select("id", "values", "line")
-    texts = written(texts, "line-texts")
-    side = lambda n: texts.select(F.col("id").alias(n), F.col("values").alias(f"values_{n}"), F.col("line").alias(f"line_{n}"))
+    short = signed.select("id", F.array(*(F.col("values")[i].bitwiseAND(127).cast("tinyint") for i in range(VALUES))).alias("values"))
+    side = lambda rows, n: rows.select(*(F.col(c).alias(n if c == "id" else f"{c}_{n}") for c in rows.columns))
     shared = sum((F.col("values_a")[i] == F.col("values_b")[i]).cast("int") for i in range(VALUES))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= LEAST_SHARED)
+    near = pairs.join(side(short, "a"), "a").join(side(short, "b"), "b").where(shared >= LEAST_SHARED).select("a", "b")
+    near = written(near, "line-pairs")
+    wanted = near.select(F.col("a").alias("id")).union(near.select(F.col("b").alias("id"))).distinct()
+    keys = signed.select("id", "k1", "k2").join(wanted, "id")
+    texts = lines.select("k1", "k2", "line").join(keys, ["k1", "k2"]).dropDuplicates(["id"]).select("id", "line")
+    texts = written(texts, "line-texts")
+    joined = near.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
     wide = joined.select("a", "b", *(F.encode(c, "UTF-16BE").alias(c) for c in ("line_a", "line_b")))
     sets = wide.select("a", "b", _shingle_set("line_a").alias("x"), _shingle_set("line_b").alias("y"))
     sizes = sets.select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("total"))
