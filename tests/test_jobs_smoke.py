@@ -28,8 +28,10 @@ def test_request_scoring_scores_each_accepted_request_once(spark, sf001):
 
 
 def test_mirror_loads_registered_model(spark, sf001):
-    row = models.mirror_production_model(spark, sf001, SMALL).first()
-    assert row.units_scored > 0 and row.loaded_from.endswith(f"/{row.version}")
+    rows = models.mirror_production_model(spark, sf001, SMALL).collect()
+    units = {s: {r.unit_id for r in rows if r.loaded_from == s} for s in ("registry", "mirror")}
+    top = spark.read.parquet(f"{sf001}/model_events.parquet").where("model_name = 'turbine_health'").agg({"version": "max"}).first()[0]
+    assert units["registry"] and units["registry"] == units["mirror"] and {r.version for r in rows} == {top + 1}
 
 
 def test_stream_scoring_scores_every_accepted_reading(spark, sf001, tmp_path):
