@@ -38,6 +38,12 @@ def test_reports_match_reference_sql(spark, request, folder):
     assert_same_rows(ingest.merge_daily_arrivals(spark, data_dir), ingest.MERGE_DAILY_ARRIVALS_SQL, data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_similar_units_match_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(health.similar_past_units(spark, data_dir), health.SIMILAR_PAST_UNITS_SQL, data_dir)
+
+
 def test_merging_day_by_day_gives_the_clean_table(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/engine_cycles.parquet")
     cut = raw.agg(F.expr("percentile_approx(recorded_at, array(0.3, 0.7))")).first()[0]
