@@ -13,6 +13,7 @@ blank text stays.
 
 from __future__ import annotations
 
+from functools import reduce
 from random import Random
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +26,15 @@ from wearline.llm.text import row_key, written
 SHINGLE = 5
 SIMILARITY = 0.75
 
-#: Bands of ROWS signature values; a pair at the threshold is missed with probability (1 - 0.75 ** ROWS) ** BANDS = 0.0014.
-BANDS, ROWS = 12, 3
+#: Bands of ROWS signature values; a pair at the threshold is missed with probability (1 - 0.75 ** ROWS) ** BANDS = 0.0011.
+BANDS, ROWS = 18, 4
 VALUES = BANDS * ROWS
 
-#: Signature values that two lines must share to be compared; a pair at the threshold shares fewer with probability below 0.0001.
-LEAST_SHARED = 15
+#: Bits of the sketch in which lines may differ to be compared; a pair at the threshold differs in more with probability below 0.0002.
+SKETCH, MOST_DIFFERENT = 64, 18
+
+#: Buckets with more lines than this are thinned out first, over some of the bands; components of more lines are paired as a whole.
+CROWD, CROWD_BANDS = 16, 6
 
 
 def _shingle(line: str, at: Column) -> Column:
@@ -51,46 +55,57 @@ def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``id``, key and ``values`` (the MinHash signature) of every distinct line.
+    """``id``, key, ``bands`` and ``sketch`` (a bit of each of 64 signature values) of every distinct line.
 
-    The least value of ``hash ^ mask`` over a set is equally likely to come
-    from each of its members, so equal values estimate the similarity.
+    The least value of ``rotated hash ^ mask`` over a set is equally likely to
+    come from each of its members, so equal values estimate the similarity;
+    with one rotation for all masks, the order of short lines would hang on the
+    same few leading bits.  Equal lines are merged before they are cut up, and
+    stay where they are then.
     """
     mask = Random(5)
     masks = [mask.getrandbits(64) - 2**63 for _ in range(VALUES)]
-    hashed = lines.select("k1", "k2", F.encode("line", "UTF-16BE").alias("wide")).select("k1", "k2", "wide", F.explode(_starts("wide")).alias("at"))
-    hashed = hashed.select("k1", "k2", F.xxhash64(_shingle("wide", F.col("at"))).alias("h"))
-    least = hashed.groupBy("k1", "k2").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
-    values = F.array(*(F.hash(f"m{i}") for i in range(VALUES)))
-    return written(least.select(F.monotonically_increasing_id().alias("id"), "k1", "k2", values.alias("values")), "line-signatures")
-
-
-def _banded(signed: DataFrame) -> DataFrame:
-    """``id`` and ``band`` of the lines that share a band with another one."""
-    bands = F.array(*(F.xxhash64(F.lit(i), *(F.col("values")[ROWS * i + k] for k in range(ROWS))) for i in range(BANDS)))
-    banded = signed.select("id", F.explode(bands).alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    return written(banded.join(shared, "band"), "line-bands")
-
-
-def _with_ends(banded: DataFrame) -> DataFrame:
-    """Each line of a bucket paired with the smallest and the largest line of the bucket."""
-    pairs = banded.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b"))
-    return pairs.union(banded.where("id != high").select("id", "high")).distinct()
-
-
-def _between(banded: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs of lines that share a bucket and lie in different components."""
-    placed = banded.select("id", "band").join(components, F.col("id") == F.col("node"), "left")
-    placed = placed.select("id", "band", F.coalesce("component", "id").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    placed = written(placed.join(mixed.select("band"), "band"), "line-parts")
-    # Pairs of components come first, so that the lines of a large one are never paired with each other.
-    parts = placed.select("band", "part").distinct()
-    side = lambda df, n: df.select("band", *(F.col(c).alias(f"{c}_{n}") for c in df.columns if c != "band"))
-    both = side(parts, "a").join(side(parts, "b"), "band").where("part_a < part_b")
-    both = both.join(side(placed, "a"), ["band", "part_a"]).join(side(placed, "b"), ["band", "part_b"])
-    return both.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    wide = lines.select("k1", "k2", "line").dropDuplicates(["k1", "k2"]).select("k1", "k2", F.encode("line", "UTF-16BE").alias("wide"))
+    hashed = wide.select("k1", "k2", "wide", F.explode(_starts("wide")).alias("at")).select("k1", "k2", F.xxhash64(_shingle("wide", F.col("at"))).alias("h"))
+    turned = lambda n: F.shiftleft("h", n).bitwiseOR(F.shiftrightunsigned("h", 64 - n)) if n else F.col("h")
+    hashed = hashed.select("k1", "k2", *(turned(8 * i).alias(f"h{i}") for i in range(8)))
+    least = hashed.groupBy("k1", "k2").agg(*(F.min(F.col(f"h{i % 8}").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
+    bands = F.array(*(F.xxhash64(F.lit(i), *(f"m{ROWS * i + k}" for k in range(ROWS))) for i in range(BANDS)))
+    sketch = reduce(Column.bitwiseOR, (F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(1)), i) for i in range(SKETCH)))
+    return written(least.select(F.monotonically_increasing_id().alias("id"), "k1", "k2", bands.alias("bands"), sketch.alias("sketch")), "line-signatures")
+
+
+def _alike(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_DIFFERENT
+
+
+def _with_ends(signed: DataFrame) -> DataFrame:
+    """The lines of crowded buckets, each paired with the smallest and the largest line of its bucket if their sketches are alike."""
+    banded = signed.select("id", F.explode(F.slice("bands", 1, CROWD_BANDS)).alias("band"))
+    crowded = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
+    crowded = written(crowded.where(F.col("n") > CROWD).select("band", "low", "high"), "line-crowds")
+    ends = banded.join(crowded, "band").select("id", F.explode(F.array("low", "high")).alias("end")).where("id != end")
+    pairs = ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
+    side = lambda n: signed.select(F.col("id").alias(n), F.col("sketch").alias(f"sketch_{n}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_alike("sketch_a", "sketch_b")).select("a", "b")
+
+
+def _between(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs of lines that share a bucket, lie in different components and have sketches alike."""
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    large = components.join(sizes.where(F.col("n") > CROWD), "component", "left").select("node", "component", F.col("n").isNotNull().alias("large"))
+    placed = signed.join(large, F.col("id") == F.col("node"), "left")
+    placed = placed.select("id", "sketch", F.coalesce("component", "id").alias("part"), F.coalesce("large", F.lit(False)).alias("large"), F.explode("bands").alias("band"))
+    side = lambda rows, n: rows.select("band", *(F.col(c).alias(f"{c}_{n}") for c in rows.columns if c != "band"))
+    rows = placed.select("band", "part", "id", "sketch")
+    few = placed.where("not large").select("band", "part", "id", "sketch")
+    pairs = side(few, "a").join(side(few, "b"), "band").where("part_a < part_b").where(_alike("sketch_a", "sketch_b"))
+    # Large components are paired as a whole first, so that their own lines never meet each other.
+    parts = placed.select("band", "part", "large").distinct()
+    both = side(parts.where("large").select("band", "part"), "a").join(side(parts, "b"), "band").where("part_a != part_b and (not large_b or part_a < part_b)")
+    wide = both.select("band", "part_a", "part_b").join(side(rows, "a"), ["band", "part_a"]).join(side(rows, "b"), ["band", "part_b"])
+    wide = wide.where(_alike("sketch_a", "sketch_b"))
+    return pairs.select("id_a", "id_b").union(wide.select("id_a", "id_b")).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def _shingle_set(line: str) -> Column:
@@ -99,16 +114,9 @@ def _shingle_set(line: str) -> Column:
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity.
-
-    Pairs are first compared by seven bits of each signature value, which seldom
-    agree by chance.  Texts travel only to those that remain.
-    """
-    short = signed.select("id", F.array(*(F.col("values")[i].bitwiseAND(127).cast("tinyint") for i in range(VALUES))).alias("values"))
+    """The pairs whose full shingle sets reach the similarity."""
+    near = written(pairs, "line-pairs")
     side = lambda rows, n: rows.select(*(F.col(c).alias(n if c == "id" else f"{c}_{n}") for c in rows.columns))
-    shared = sum((F.col("values_a")[i] == F.col("values_b")[i]).cast("int") for i in range(VALUES))
-    near = pairs.join(side(short, "a"), "a").join(side(short, "b"), "b").where(shared >= LEAST_SHARED).select("a", "b")
-    near = written(near, "line-pairs")
     wanted = near.select(F.col("a").alias("id")).union(near.select(F.col("b").alias("id"))).distinct()
     keys = signed.select("id", "k1", "k2").join(wanted, "id")
     texts = lines.select("k1", "k2", "line").join(keys, ["k1", "k2"]).dropDuplicates(["id"]).select("id", "line")
@@ -126,10 +134,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """``doc`` (:func:`row_key` of id and text) and ``dropped`` (positions of its lines that go)."""
     lines = _lines(docs, text, doc_id)
     signed = _signatures(lines)
-    banded = _banded(signed)
     # The first comparison joins most lines of crowded buckets; the second one is complete between what is left apart.
-    components = connected_components(_similar(_with_ends(banded), lines, signed))
-    links = _similar(_between(banded, components), lines, signed)
+    components = connected_components(_similar(_with_ends(signed), lines, signed))
+    links = _similar(_between(signed, components), lines, signed)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     kinds = signed.join(components, F.col("id") == F.col("node"), "left").select("k1", "k2", F.coalesce("component", "id").alias("kind"))
     placed = written(lines.select("k1", "k2", "doc", "doc_id", "pos").join(kinds, ["k1", "k2"]).drop("k1", "k2"), "line-places")
