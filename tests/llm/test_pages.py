@@ -9,7 +9,7 @@ import pytest
 
 pytest.importorskip("wearline.llm")
 
-from wearline.llm import main_text, warc
+from wearline.llm import jobs, main_text, warc
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body><header><h2>Site</h2></header>
 <nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav><div class="cookie-notice">We use cookies.</div>
@@ -45,6 +45,14 @@ def test_names_do_not_decide_alone():
     assert text in main_text.main_text(teaser, weights)
 
 
+def test_asides_adverts_and_comments_inside_the_article():
+    prose = "This is a long sentence with many words in it, and it goes on. Then it ends here. " * 2
+    weights = main_text.train(["<nav><a>One</a></nav><article>" + f"<p>{prose}</p>" * 4 + "</article><footer><a>End</a></footer>"] * 50)
+    for extra in (f"<aside>{prose}</aside>", f'<div class="advert">{prose}</div>', f'<div class="comment-list"><p>{prose}</p><p>{prose}</p></div>'):
+        page = f"<article><p>{prose}</p>{extra}<p>{prose}</p></article>"
+        assert main_text.main_text(page, weights) == "\n".join([prose.strip()] * 2)
+
+
 def test_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(60):
@@ -85,3 +93,10 @@ def test_chunks():
         assert warc.unchunked(warc.chunked(text).encode()) == text.encode()
     with pytest.raises(ValueError):
         warc.unchunked(b"5\r\nabc\r\n0\r\n\r\n")
+
+
+def test_pages_without_id_come_back_without_one(spark, tmp_path):
+    rows = [(None, "x"), (-5, "x"), (7, "y"), (None, None)]
+    spark.createDataFrame([(i, "http://a.test/", h) for i, h in rows], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in jobs.warc_round_trip(spark, str(tmp_path)).collect()), key=str)
+    assert got == sorted([(None, 1, "revisit", -5), (-5, 1, "response", None), (7, 1, "response", None), (None, 0, "response", None)], key=str)

@@ -33,6 +33,12 @@ def test_chain_on_held_out_documents(spark):
     assert toxicity.score(docs, chain, names).count() == len(rows)
 
 
+def test_without_labels_nothing_is_rated(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    chain = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
+    assert [r.toxicity for r in toxicity.score(docs, chain, ["toxic"]).collect()] == [None, None]
+
+
 def test_planted_passages(spark):
     rng = random.Random(6)
     fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]

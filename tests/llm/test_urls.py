@@ -55,6 +55,14 @@ def test_bad_section_among_many_and_below_many_levels(spark):
     assert got == {i: "block" if bad else "allow" for i, (_, bad) in enumerate(urls)}
 
 
+def test_sections_with_evenly_spread_rates_are_not_chained(spark):
+    urls = [(f"http://even.test/s{k}/{i}", i < 2 * k) for k in range(51) for i in range(100)]
+    pages = spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "page_id long, url string, bad boolean")
+    got = {(r.path.split("/")[1], r.verdict) for r in url_templates.judge_urls(pages, []).collect()}
+    assert {(f"s{k}", "allow") for k in range(18)} | {(f"s{k}", "block") for k in range(33, 51)} <= got
+    assert len(got) == 51
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, bad boolean")
     assert url_templates.judge_urls(none, jobs.SITE_RULES).count() == 0

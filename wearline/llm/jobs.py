@@ -110,12 +110,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives and report the records read back from them."""
     path = warc.write_archives(_table(spark, data_dir, "pages"))
-    name = rf"^<{warc.URN}(-?[0-9]*)(-[0-9]+)?>$"
-    page = lambda c: F.expr(f"cast(nullif(regexp_extract({c}, '{name}', 1), '') as bigint)")
+    # A record is named by its page, if that has an id, and a number of its own; references name the page alone.
+    page = lambda c, own: F.expr(f"cast(nullif(regexp_extract({c}, '^<{warc.URN}(-?[0-9]+)?{own}>$', 1), '') as bigint)")
     records = written(
         warc.reassemble(warc.read_records(spark, path)).select(
-            page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("n"),
-            F.substring_index("digest", ":", -1).alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+            page("record_id", "-[0-9]+").alias("page_id"), F.octet_length("payload").cast("long").alias("n"),
+            F.substring_index("digest", ":", -1).alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to", "").alias("refers_to"),
         ),
         "warc-records",
     )

@@ -32,7 +32,7 @@ CONTENT = set("article main".split())
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
     "header footer sidebar aside widget related recommended share social cookie cookies consent gdpr notice alert popup modal "
-    "newsletter subscribe signup login search comment comments reply replies disqus complementary contentinfo copyright "
+    "newsletter subscribe signup login search comment comments comment-list comment-section comments-area comments-section reply replies disqus complementary contentinfo copyright "
     "ad-banner ad-container cookie-banner cookie-notice main-menu main-nav nav-menu page-footer page-header related-articles "
     "related-posts share-buttons side-bar site-footer site-header site-nav social-links".split()
 )
@@ -47,8 +47,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: its content, between neighbouring blocks, and between blocks of one parent.
 RATED, NAMED, UNNAMED, NEXT, SIBLING = 4.0, 5.0, 1.0, 0.6, 0.6
 
-#: Pages the classifier is trained on at most.
-TRAINING_PAGES = 1_000
+#: Pages the classifier is trained on at most, and the characters that each of them stays below.
+TRAINING_PAGES, TRAINING_LENGTH = 1_000, 100_000
 
 
 class _Blocks(HTMLParser):
@@ -183,10 +183,12 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     # Where the page names its content, unnamed blocks rather lie outside of it.
     gain += np.array([NAMED * b[2] if b[2] else -UNNAMED * named for b in blocks])
     ties, last = {}, {}
+    # An advert or aside between paragraphs is no part of them: blocks named content and boilerplate are not tied.
+    tied = lambda a, b: blocks[a][2] * blocks[b][2] >= 0
     for i, block in enumerate(blocks):
-        if i:
+        if i and tied(i - 1, i):
             ties[i - 1, i] = NEXT
-        if block[3] in last:
+        if block[3] in last and tied(last[block[3]], i):
             pair = (last[block[3]], i)
             ties[pair] = ties.get(pair, 0.0) + SIBLING
         last[block[3]] = i
@@ -194,8 +196,8 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
 
 
 def fit(pages: DataFrame, html: str = "html") -> np.ndarray:
-    """Train on at most TRAINING_PAGES pages, chosen by a hash of their text."""
-    sample = pages.select(F.xxhash64(html).alias("h"), F.col(html).alias("html")).where(F.length("html") < 100_000)
+    """Train on at most TRAINING_PAGES pages of under TRAINING_LENGTH characters, chosen by a hash of their text."""
+    sample = pages.select(F.xxhash64(html).alias("h"), F.col(html).alias("html")).where(F.length("html") < TRAINING_LENGTH)
     return train([r.html for r in sample.orderBy("h", "html").limit(TRAINING_PAGES).toLocalIterator()])
 
 

@@ -97,7 +97,7 @@ def fit_chain(rows: list[np.ndarray], size: np.ndarray, labels: np.ndarray) -> l
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], text: str = "text", doc_id: str = "doc_id") -> list[Linear]:
-    """Fit the chain on at most TRAINING_DOCUMENTS labelled documents, chosen by a hash of their id."""
+    """Fit the chain on at most TRAINING_DOCUMENTS labelled documents, chosen by a hash of their id; without any it is empty."""
     known = labels.select(doc_id, *(F.col(c).cast("double") for c in categories)).dropna().dropDuplicates([doc_id])
     chosen = known.withColumn("h", F.xxhash64(doc_id)).orderBy("h", doc_id).limit(TRAINING_DOCUMENTS)
 
@@ -108,14 +108,18 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], text: str =
 
     rows = docs.select(doc_id, F.col(text).alias("_text")).join(F.broadcast(chosen), doc_id)
     got = rows.select("h", doc_id, *categories, read("_text").alias("f")).select("h", doc_id, *categories, "f.*").toArrow()
+    if not got.num_rows:
+        return []
     got = got.sort_by([("h", "ascending"), (doc_id, "ascending")])
     buckets = [row.values.to_numpy() for chunk in got["buckets"].chunks for row in chunk]
     return fit_chain(buckets, got["size"].to_numpy().astype(float), np.column_stack([got[c].to_numpy() for c in categories]))
 
 
 def score(docs: DataFrame, chain: list[Linear], categories: list[str], text: str = "text", out: str = "toxicity") -> DataFrame:
-    """Append the struct column ``out`` with the probability of each category."""
+    """Append the struct column ``out`` with the probability of each category, null under an empty chain."""
     schema = T.StructType([T.StructField(c, T.DoubleType()) for c in categories])
+    if not chain:
+        return docs.withColumn(out, F.lit(None).cast(schema))
 
     @F.pandas_udf(schema)
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

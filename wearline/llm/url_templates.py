@@ -3,7 +3,8 @@
 Level by level, each frequent segment below a template stays literal, and the
 rare ones, which vary from URL to URL, share a wildcard.  This goes on until no
 template holds different paths with further segments.  Literal branches whose labelled
-rates do not differ significantly are merged.  A template is rejected when the
+rates do not differ significantly from that of their node are merged, and of the others
+those in the same tenth.  A template is rejected when the
 smoothed share of bad ones among its labelled URLs reaches a bound.  Explicit
 rules go first.
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.text import lower_ascii, written
@@ -40,8 +41,8 @@ class Rule:
 @dataclass(frozen=True)
 class TreeConfig:
     """min_urls, min_share: a segment stays literal if it has so many URLs of its node,
-    or this share of them and at least two; more data never blend it with others.  z: branches whose rates differ by fewer standard
-    errors are merged.  weight: labelled URLs that the overall rate counts for.
+    or this share of them and at least two; more data never blend it with others.  z: branches whose rates differ from their node's by fewer
+    standard errors are merged.  weight: labelled URLs that the overall rate counts for.
     max_bad: bound on the smoothed bad share."""
 
     min_urls: int = 20
@@ -71,19 +72,18 @@ def _next_level(paths: DataFrame, level: int, config: TreeConfig, rate: float) -
         .groupBy(*node, "segment")
         .agg(F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     )
-    totals = branches.groupBy(*node).agg(F.sum("n").alias("n_urls"))
+    totals = branches.groupBy(*node).agg(
+        F.sum("n").alias("n_urls"), ((F.sum("bad") + config.weight * rate) / (F.sum("labelled") + config.weight)).alias("pooled")
+    )
     frequent = (F.col("n") >= config.min_urls) | (F.col("n") >= F.greatest(F.lit(2), config.min_share * F.col("n_urls")))
     smooth = (F.col("bad") + config.weight * rate) / (F.col("labelled") + config.weight)
-    error = lambda p, n: p * (1 - p) / (n + config.weight)
-    order = Window.partitionBy(*node).orderBy("p", "segment")
-    before = F.lag(F.struct("p", "labelled")).over(order)
-    apart = F.col("p") - before["p"] > config.z * F.sqrt(error(F.col("p"), F.col("labelled")) + error(before["p"], before["labelled"]))
+    error = F.sqrt(F.col("pooled") * (1 - F.col("pooled")) / (F.col("labelled") + config.weight))
+    apart = F.abs(F.col("p") - F.col("pooled")) > config.z * error
     literal = (
         branches.join(totals, node)
         .where(frequent)
         .withColumn("p", smooth)
-        .withColumn("starts", F.coalesce(apart, F.lit(False)).cast("int"))
-        .withColumn("branch", F.sum("starts").over(order))
+        .withColumn("branch", F.when(apart, F.floor(F.col("p") * 10)))
         .groupBy(*node, "branch")
         .agg(F.sort_array(F.collect_list("segment")).alias("segments"))
     )
