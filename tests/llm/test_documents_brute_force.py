@@ -62,6 +62,12 @@ def test_rejected_host_loses_its_documents_and_others_keep_theirs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(1000, 1200), 5000]
 
 
+def test_hosts_of_one_document_are_not_rejected_for_it(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, good + " ####################################" * (i % 5 == 0), f"host{i}") for i in range(300)]
+    assert host_quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 300
+
+
 def expected_hits(text, items):
     norm = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = norm(text), set(), set()

@@ -86,17 +86,23 @@ def measure(docs: DataFrame, text: str = "text", rules: HostRules = HostRules())
 def host_verdicts(measured: DataFrame, host: str = "source", rules: HostRules = HostRules()) -> DataFrame:
     """One row per host: ``host``, ``n_docs``, ``n_failed``, ``host_rate`` (shrunk) and ``host_kept``.
 
-    The beta prior has the mean and variance of the hosts' rates (method of
-    moments); with fewer than two hosts or equal rates it weighs one document.
+    The beta prior has the mean of the hosts' rates, and their variance less
+    what chance alone adds to the rates of small hosts (method of moments).
+    Where chance explains all of it, as with hosts of one document each, every
+    host has the mean rate.  A single host weighs against one document.
     """
     by_host = measured.groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("measures.failed").cast("long")).alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
-    prior = by_host.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("var")).first()
+    prior = by_host.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"), F.avg(1 / F.col("n_docs")).alias("chance")).first()
     mean = prior["mean"] or 0.0
-    weight = max(mean * (1 - mean) / prior["var"] - 1, 1.0) if prior["var"] else 1.0
-    shrunk = (F.col("n_failed") + weight * mean) / (F.col("n_docs") + weight)
+    between = (prior["var"] or 0.0) - mean * (1 - mean) * (prior["chance"] or 0.0)
+    if prior["var"] and between <= 1e-12:
+        shrunk = F.lit(mean)
+    else:
+        weight = max(mean * (1 - mean) * (1 - prior["chance"]) / between - 1, 1.0) if prior["var"] else 1.0
+        shrunk = (F.col("n_failed") + weight * mean) / (F.col("n_docs") + weight)
     return by_host.withColumn("host_rate", shrunk).withColumn("host_kept", shrunk < rules.max_host_rate)
 
 
