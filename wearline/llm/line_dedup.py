@@ -97,11 +97,12 @@ def _between(signed: DataFrame, components: DataFrame) -> DataFrame:
     placed = signed.join(large, F.col("id") == F.col("node"), "left")
     placed = placed.select("id", "sketch", F.coalesce("component", "id").alias("part"), F.coalesce("large", F.lit(False)).alias("large"), F.explode("bands").alias("band"))
     side = lambda rows, n: rows.select("band", *(F.col(c).alias(f"{c}_{n}") for c in rows.columns if c != "band"))
-    rows = placed.select("band", "part", "id", "sketch")
     few = placed.where("not large").select("band", "part", "id", "sketch")
     pairs = side(few, "a").join(side(few, "b"), "band").where("part_a < part_b").where(_alike("sketch_a", "sketch_b"))
     # Large components are paired as a whole first, so that their own lines never meet each other.
-    parts = placed.select("band", "part", "large").distinct()
+    crowded = placed.join(written(placed.where("large").select("band").distinct(), "line-crowded"), "band")
+    rows = crowded.select("band", "part", "id", "sketch")
+    parts = crowded.select("band", "part", "large").distinct()
     both = side(parts.where("large").select("band", "part"), "a").join(side(parts, "b"), "band").where("part_a != part_b and (not large_b or part_a < part_b)")
     wide = both.select("band", "part_a", "part_b").join(side(rows, "a"), ["band", "part_a"]).join(side(rows, "b"), ["band", "part_b"])
     wide = wide.where(_alike("sketch_a", "sketch_b"))
