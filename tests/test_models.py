@@ -11,6 +11,7 @@ from wearline.config import BoostedTreesConfig, DriftConfig, ForestConfig, Model
 from wearline.operators import features as feat
 from wearline.operators import models as mdl
 from wearline.operators.boosting import fit_boosted_heads
+from wearline.operators.metrics import threshold_grid
 from wearline.plans import models as pm
 
 SMALL = ModelConfig(boosted=BoostedTreesConfig(rounds=3, max_depth=3), forest=ForestConfig(trees=3, max_depth=4))
@@ -135,3 +136,25 @@ def test_retraining_follows_the_drift_check_and_the_gate(spark, sf001):
     assert row.serving_version == (row.candidate_version if row.decision == "promote" else row.production_version)
     calm = pm.retrain_on_drift(spark, sf001, SMALL, DriftConfig(enabled=False)).first()
     assert (calm.decision, calm.dataset_drift, calm.drifted_share, calm.candidate_version) == ("noop", False, None, None)
+
+
+def test_threshold_is_chosen_on_unseen_units(spark, sf001):
+    rows = pm.tune_decision_threshold(spark, sf001, SMALL).collect()
+    labelled = {(r.unit_id, r.cycle): r.will_fail for r in pm.labelled_rows(spark, sf001, SMALL).select("unit_id", "cycle", "will_fail").collect()}
+    assert len(rows) == len(labelled) and {(r.unit_id, r.cycle) for r in rows} == set(labelled)
+    folds = {}
+    for r in rows:
+        folds.setdefault(r.unit_id, set()).add(r.fold)
+    sizes = [sum(f == {k} for f in folds.values()) for k in range(1, min(5, len(folds)) + 1)]
+    assert sum(sizes) == len(folds) and max(sizes) - min(sizes) <= 1
+
+    def f1(threshold):
+        called = [(labelled[r.unit_id, r.cycle] == 1, r.failure_probability >= threshold) for r in rows]
+        hits = sum(a and b for a, b in called)
+        return 2 * hits / max(1, sum(a for a, _ in called) + sum(b for _, b in called))
+
+    grid = threshold_grid()
+    best = max(f1(t) for t in grid)
+    threshold = rows[0].threshold
+    assert threshold == next(t for t in grid if math.isclose(f1(t), best, rel_tol=1e-12))
+    assert all(r.threshold == threshold and r.will_fail == (r.failure_probability >= threshold) for r in rows)

@@ -25,6 +25,28 @@ def test_unit_count(n_units: int, share: float) -> int:
     return max(1, int(Fraction(n_units) * Fraction(str(share))))
 
 
+def _ranked_units(units: DataFrame, seed: int, unit: str) -> DataFrame:
+    """``unit`` and ``rank`` (from 1) in the seeded order of the units."""
+    keyed = units.withColumns(
+        {"_key": F.conv(F.substring(seeded_hash_key(seed, unit), 1, 15), 16, 10).cast("long"), "_one": F.lit(1)}
+    )
+    return running_sums(keyed, [], "_key", ["_one"], tiebreak=[unit]).select(unit, F.col("cum__one").alias("rank"))
+
+
+def unit_folds(df: DataFrame, folds: int = 5, seed: int = 42, unit: str = UNIT) -> tuple[DataFrame, int]:
+    """One row per distinct unit with its ``fold`` (from 1), and the number of folds.
+
+    Units are dealt in their seeded order, so the folds' sizes differ by at
+    most one.  With fewer units than ``folds`` each is a fold.
+    """
+    units = df.select(unit).distinct()
+    n = units.count()
+    if n < 2:
+        raise ValueError(f"folds by unit need at least two units, found {n}")
+    folds = min(folds, n)
+    return _ranked_units(units, seed, unit).select(unit, ((F.col("rank") - 1) % folds + 1).cast("int").alias("fold")), folds
+
+
 def unit_sides(df: DataFrame, share: float = 0.2, seed: int = 42, unit: str = UNIT) -> DataFrame:
     """One row per distinct unit with ``side`` 'train' or 'test'."""
     units = df.select(unit).distinct()
@@ -32,11 +54,7 @@ def unit_sides(df: DataFrame, share: float = 0.2, seed: int = 42, unit: str = UN
     if n < 2:
         raise ValueError(f"a unit split needs at least two units, found {n}")
     n_test = test_unit_count(n, share)
-    keyed = units.withColumns(
-        {"_key": F.conv(F.substring(seeded_hash_key(seed, unit), 1, 15), 16, 10).cast("long"), "_one": F.lit(1)}
-    )
-    ranked = running_sums(keyed, [], "_key", ["_one"], tiebreak=[unit])
-    return ranked.select(unit, F.when(F.col("cum__one") <= n_test, "test").otherwise("train").alias("side"))
+    return _ranked_units(units, seed, unit).select(unit, F.when(F.col("rank") <= n_test, "test").otherwise("train").alias("side"))
 
 
 def split_by_unit(df: DataFrame, share: float = 0.2, seed: int = 42, unit: str = UNIT) -> DataFrame:

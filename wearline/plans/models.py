@@ -23,7 +23,7 @@ from wearline.operators import features as feat
 from wearline.operators import models as mdl
 from wearline.operators import metrics as m
 from wearline.operators.boosting import BoostedHeads, fit_boosted_heads
-from wearline.operators.split import unit_sides
+from wearline.operators.split import unit_folds, unit_sides
 from wearline.plans import evaluation as ev
 from wearline.plans import telemetry as tel
 from wearline.session import path_exists, path_stamp, run_dir, shared_dir
@@ -130,6 +130,31 @@ def evaluate_fleet_split(spark: SparkSession, data_dir: str, cfg: ModelConfig =
     return ev.evaluate_predictions(scored_test_side(model, rows), [], cfg.threshold)
 
 
+def tune_decision_threshold(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig(), folds: int = 5) -> DataFrame:
+    """Choose the failure-call threshold on units that the scoring model has not seen.
+
+    Units are dealt into folds, and each fold is scored by forest heads trained
+    on all others.  The threshold is the lowest one of the sweep with the best
+    F1 over these predictions; it stands on every row next to the call it gives.
+    """
+    base = run_dir(spark, "threshold")
+    rows = labelled_rows(spark, data_dir, cfg)
+    dealt, n_folds = unit_folds(rows, folds, cfg.split.seed)
+    rows = write_and_read(rows.join(dealt, "unit_id"), f"{base}/rows")
+    for fold in range(1, n_folds + 1):
+        key = _fingerprint(spark, data_dir, "engine_cycles", "forest", "fold", fold, n_folds, cfg)
+        model = fit_or_load(spark, key, lambda: _fit("forest", rows.where(F.col("fold") != fold).drop("fold"), cfg))
+        unseen = rows.where(F.col("fold") == fold).withColumnRenamed("will_fail", "y")
+        model.transform(unseen).select(
+            "unit_id", "cycle", "fold", "failure_probability", "remaining_useful_life", "y"
+        ).write.parquet(f"{base}/scored/part={fold}")
+    scored = spark.read.parquet(f"{base}/scored").withColumn("model", F.lit(cfg.name)).drop("part")
+    threshold = m.best_threshold(m.threshold_sweep(scored, ["model"]), ["model"]).first().threshold
+    return scored.drop("model", "y").withColumns(
+        {"threshold": F.lit(threshold), "will_fail": F.col("failure_probability") >= F.lit(threshold)}
+    )
+
+
 def scored_test_side(model: Model, rows: DataFrame) -> DataFrame:
     """Predictions on the test units next to their truth (``true_rul``, ``y``)."""
     test = rows.filter(F.col("side") == "test").withColumnsRenamed({"RUL": "true_rul", "will_fail": "y"})
