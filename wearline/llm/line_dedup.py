@@ -95,10 +95,12 @@ def _between(signed: DataFrame, components: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     large = components.join(sizes.where(F.col("n") > CROWD), "component", "left").select("node", "component", F.col("n").isNotNull().alias("large"))
     placed = signed.join(large, F.col("id") == F.col("node"), "left")
-    placed = placed.select("id", "sketch", F.coalesce("component", "id").alias("part"), F.coalesce("large", F.lit(False)).alias("large"), F.explode("bands").alias("band"))
+    placed = placed.select("id", "sketch", "component", F.coalesce("component", "id").alias("part"), F.coalesce("large", F.lit(False)).alias("large"), F.explode("bands").alias("band"))
     side = lambda rows, n: rows.select("band", *(F.col(c).alias(f"{c}_{n}") for c in rows.columns if c != "band"))
-    few = placed.where("not large").select("band", "part", "id", "sketch")
-    pairs = side(few, "a").join(side(few, "b"), "band").where("part_a < part_b").where(_alike("sketch_a", "sketch_b"))
+    # Most lines have no component yet; leaving it null keeps the shuffled rows small.
+    few = placed.where("not large").select("band", "component", "id", "sketch")
+    pairs = side(few, "a").join(side(few, "b"), "band").where("coalesce(component_a, id_a) < coalesce(component_b, id_b)")
+    pairs = pairs.where(_alike("sketch_a", "sketch_b"))
     # Large components are paired as a whole first, so that their own lines never meet each other.
     crowded = placed.join(written(placed.where("large").select("band").distinct(), "line-crowded"), "band")
     rows = crowded.select("band", "part", "id", "sketch")
@@ -119,7 +121,8 @@ def _similar(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame
     near = written(pairs, "line-pairs")
     side = lambda rows, n: rows.select(*(F.col(c).alias(n if c == "id" else f"{c}_{n}") for c in rows.columns))
     wanted = near.select(F.col("a").alias("id")).union(near.select(F.col("b").alias("id"))).distinct()
-    keys = signed.select("id", "k1", "k2").join(wanted, "id")
+    # Of a written table the planner knows the size: a small one goes to the texts, which then stay where they are.
+    keys = written(signed.select("id", "k1", "k2").join(wanted, "id"), "line-keys")
     texts = lines.select("k1", "k2", "line").join(keys, ["k1", "k2"]).dropDuplicates(["id"]).select("id", "line")
     texts = written(texts, "line-texts")
     joined = near.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
