@@ -62,6 +62,24 @@ def test_components_match_all_pairs(spark, texts):
     assert all(r.keep == (r.doc_id == r.component_id) for r in got)
 
 
+def test_many_copies_that_resemble_only_their_original(spark):
+    """Made-up copies, each with eight words changed in places of its own."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for copy in range(800):
+        own = list(base)
+        for at in range(10 + rng.randrange(20), 290, 35):
+            own[at + rng.randrange(10) if at < 280 else at] = f"x{rng.randrange(10**9)}"
+        rows.append((copy, " ".join(own)))
+    rows.insert(400, (5000, " ".join(base)))
+    original = shingles(rows[400][1])
+    near = [i for i, t in rows if 100 * len(original & shingles(t)) >= 75 * len(original | shingles(t))]
+    assert len(near) > 750
+    got = {r.doc_id: r.component_id for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "component_id").collect()}
+    assert {got[i] for i in near} == {min(near)}
+
+
 def test_pairs_at_the_threshold_qualify_in_some_order():
     likely = near_duplicates.SIMILARITY**near_duplicates.FAR_SHARED
     assert (1 - likely) ** near_duplicates.TREES < 0.0001
