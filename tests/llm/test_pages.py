@@ -100,3 +100,13 @@ def test_pages_without_id_come_back_without_one(spark, tmp_path):
     spark.createDataFrame([(i, "http://a.test/", h) for i, h in rows], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in jobs.warc_round_trip(spark, str(tmp_path)).collect()), key=str)
     assert got == sorted([(None, 1, "revisit", -5), (-5, 1, "response", None), (7, 1, "response", None), (None, 0, "response", None)], key=str)
+
+
+def test_archives_take_less_room_than_their_payloads(spark):
+    text = "<p>A sentence that stands on the page again and again.</p>" * 2000
+    pages = spark.createDataFrame([(i, "http://a.example/", f"{i}{text}") for i in range(5)], "page_id long, url string, html string")
+    path = warc.write_archives(pages)
+    files = spark.read.format("binaryFile").load(path).select("length").collect()
+    assert sum(f.length for f in files) < len(text)
+    got = {r.payload.decode() for r in warc.reassemble(warc.read_records(spark, path)).collect()}
+    assert got == {f"{i}{text}" for i in range(5)}
