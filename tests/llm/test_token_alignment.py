@@ -61,6 +61,7 @@ def expected(texts):
 def test_groups_and_links_equal_whole_texts(spark, texts, expected, monkeypatch):
     monkeypatch.setattr(token_alignment, "TOGETHER", 20_000)
     monkeypatch.setattr(token_alignment, "REMEMBERED", 500)
+    monkeypatch.setattr(token_alignment, "LEARNED", 60)
     monkeypatch.setattr(token_alignment, "COUNTED", 700)
     docs = spark.createDataFrame([(i, t, i) for i, t in texts.items()], "doc_id long, text string, n_a long").repartition(3)
     aligned = align_tokens(docs, *default_files()).cache()
