@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("wearline.llm")
 
+from wearline.llm import line_dedup
 from wearline.llm.line_dedup import drop_repeated_lines
 
 
@@ -96,3 +99,35 @@ def test_repeated_rows_and_no_rows(spark):
     got = sorted(tuple(r) for r in drop_repeated_lines(spark.createDataFrame(rows, schema)).select("row.*").collect())
     assert got == [rows[0], rows[0], (2, "new in the second")]
     assert drop_repeated_lines(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_texts_are_signed_where_they_lie(spark, monkeypatch):
+    plans, write = {}, line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", lambda df, name: plans.setdefault(name, df._jdf.queryExecution().toString()) and write(df, name))
+    docs = spark.createDataFrame([(1, "some line of text"), (2, "some line of text")], "doc_id long, text string")
+    assert drop_repeated_lines(docs).count() == 1
+    shuffled, _, texts = plans["line-signatures"].partition("== Physical Plan ==")[2].partition("MapInArrow")
+    assert "Exchange" in shuffled and texts and "Exchange" not in texts
+
+
+def test_signatures_estimate_the_similarity():
+    rng = random.Random(5)
+    line = "".join(rng.choice("abcdefgh é😀") for _ in range(2000))
+    other = line[:1700] + "".join(rng.choice("ijklmnop") for _ in range(300))
+    (a, b, c, d, e), sketches = line_dedup.signatures([line, other, "ab", "abc", "ab"])
+    share = len(shingles(line) & shingles(other)) / len(shingles(line) | shingles(other))
+    assert abs((int(sketches[0]) ^ int(sketches[1])).bit_count() / 64 - (1 - share) / 2) < 0.15
+    assert (a == b).any() and not (c == d).any() and (c == e).all()
+
+
+def test_buckets_over_several_batches():
+    rng = np.random.default_rng(3)
+    rows = sorted(zip(rng.integers(0, 12, 150).tolist(), rng.integers(0, 4, 150).tolist(), rng.integers(0, 2**20, 150).tolist(), range(150)))
+    expected = sorted(
+        (min(a[3], b[3]), max(a[3], b[3])) for i, a in enumerate(rows) for b in rows[:i]
+        if a[0] == b[0] and a[1] != b[1] and (a[2] ^ b[2]).bit_count() <= line_dedup.MOST_DIFFERENT
+    )
+    for size in (1, 7, 40, 150):
+        batches = [pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows[i : i + size])], ["band", "part", "sketch", "id"]) for i in range(0, 150, size)]
+        got = [pair for batch in line_dedup._compare_buckets(iter(batches)) for pair in zip(batch["a"].to_pylist(), batch["b"].to_pylist())]
+        assert sorted(got) == expected
