@@ -67,3 +67,10 @@ def test_source_readiness_fails_below_minimum(spark, sf001):
         t.source_readiness_check(spark, sf001, min_rows=10**9)
     with pytest.raises(RuntimeError):
         t.source_readiness_check(spark, sf001, table="no_such_table")
+
+
+def test_feature_table_keeps_the_rows_of_a_sensor_together(spark, sf001):
+    wide = t.labelled_features(t.engine_cycles(spark, sf001))
+    sensors = [r.sensor for r in t.feature_table_long(wide).select("sensor").collect()]
+    assert len(sensors) == 21 * wide.count()
+    assert sum(a != b for a, b in zip(sensors, sensors[1:])) < len(sensors) / 5
