@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wearline.config import BoostedTreesConfig, DriftConfig, ForestConfig, ModelConfig
+from wearline.functions.trees import Trees, coded, predicted, with_codes
 from wearline.operators import features as feat
 from wearline.operators import models as mdl
 from wearline.operators.boosting import fit_boosted_heads
 from wearline.operators.metrics import threshold_grid
 from wearline.plans import models as pm
+from wearline.plans import telemetry as tel
 
 SMALL = ModelConfig(boosted=BoostedTreesConfig(rounds=3, max_depth=3), forest=ForestConfig(trees=3, max_depth=4))
 
@@ -99,6 +102,33 @@ def test_boosted_trees_fit_made_up_rules_in_portions(spark):
     assert scored[0] > 0.97 and scored[1] < 4
 
 
+def test_coded_trees_choose_the_leaves_of_a_plain_walk():
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(500, 4))
+    threshold = np.where(random.random((9, 15)) < 0.2, np.inf, random.choice(rows.ravel(), (9, 15)))
+    trees = Trees(random.integers(0, 4, (9, 15)), threshold, random.normal(size=(9, 16)), 0.5)
+    cuts, (codes,) = with_codes([trees], 4)
+    expected = []
+    for row in rows:
+        total = trees.start
+        for feature, limits, leaf in zip(*trees[:3]):
+            at = 0
+            while at < 15:
+                at = 2 * at + 1 + (row[feature[at]] > limits[at])
+            total += leaf[at - 15]
+        expected.append(total)
+    assert np.allclose(predicted(codes, coded(list(rows.T), cuts)), expected)
+
+
+def test_split_keeps_readings_instead_of_features(spark, sf001):
+    """The written histories hold every clean reading once, and the features built from them are those of the table."""
+    written = pm.clean_histories(spark, sf001, SMALL)
+    assert not [c for c in written.selectExpr("inline(rows)").columns if "roll_" in c or "lag_" in c]
+    rows = pm.split_rows(spark, sf001, SMALL)
+    expected = tel.labelled_features(tel.engine_cycles(spark, sf001))
+    assert sorted(map(str, rows.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
 def test_mirror_scores_like_the_registry(spark, sf001):
     rows = pm.mirror_production_model(spark, sf001, SMALL).collect()
     by_source = {s: {r.unit_id: r.asDict() | {"loaded_from": None} for r in rows if r.loaded_from == s} for s in ("registry", "mirror")}
