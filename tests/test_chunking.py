@@ -74,3 +74,9 @@ def test_feature_table_keeps_the_rows_of_a_sensor_together(spark, sf001):
     sensors = [r.sensor for r in t.feature_table_long(wide).select("sensor").collect()]
     assert len(sensors) == 21 * wide.count()
     assert sum(a != b for a, b in zip(sensors, sensors[1:])) < len(sensors) / 5
+
+
+def test_whole_readings_are_shuffled_once(spark, sf001):
+    plan = t.rolling_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    whole = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_chunk" in line and "REPARTITION" in line]
+    assert "MapInArrow" in plan and not whole
